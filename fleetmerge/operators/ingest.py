@@ -151,7 +151,11 @@ def column_layout(ok_files: DataFrame) -> DataFrame:
 
 def merge(files: DataFrame) -> Merged:
     """Merge every instance's exports into ordered sections (see ``Merged``)."""
-    parsed = stage(parse_exports(delivered_exports(files)), "parsed")
+    return merge_parsed(stage(parse_exports(delivered_exports(files)), "parsed"))
+
+
+def merge_parsed(parsed: DataFrame) -> Merged:
+    """Merge exports that ``parse_exports`` has already parsed (one row per file)."""
     meta_cols = ["file_id", "path", "instance", "file_name", "section", "arrived_at", "status", "error", "header", "names", "n_rows"]
     meta = parsed.select(*meta_cols)
     ok_files = meta.where(F.col("status") == "ok")
