@@ -72,7 +72,10 @@ def report_tables(merged: Merged, specs: DataFrame, name: str = "standard") -> D
     )
     plain_cells = shape.to_cells(plain, TABLE_KEYS)
 
-    flipped = picked.where(F.col("transpose")).select(*TABLE_KEYS, "row_no", "names", "values", "max_rows")
+    # A null cap means no cap, like 0; 0 keeps the cap usable as a grouping key.
+    flipped = picked.where(F.col("transpose")).select(
+        *TABLE_KEYS, "row_no", "names", "values", F.coalesce("max_rows", F.lit(0)).alias("max_rows")
+    )
     flipped_cells = shape.transpose_cells(flipped, TABLE_KEYS + ["max_rows"], drop_unnamed=True)
     flipped_cells = flipped_cells.where(
         shape.head_keep(F.col("row_no"), F.col("n_rows"), F.col("max_rows"))
