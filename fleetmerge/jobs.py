@@ -189,9 +189,7 @@ def schema_drift(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _section_rows(fleet: Fleet) -> DataFrame:
-    return fleet.merged.rows.join(
-        fleet.merged.sections.select(*SECTION_KEYS, "n_cols", F.col("n_rows").alias("section_rows")), SECTION_KEYS
-    )
+    return fleet.merged.rows
 
 
 def select_positions(spark: SparkSession, root: str, positions: Sequence[int] | None = tuple(DEFAULT_POSITIONS)) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .ordering import dense_positions
+from .ordering import row_positions
 from .shape import NULL_TEXT
 
 # A number as written in an export: optional sign, digits with an optional fraction, optional exponent.
@@ -45,7 +45,7 @@ def valid_slice(label: Column, value: Column) -> Column:
 def slices_with_shares(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep valid points, number them from 0 in row order and add each one's share of its chart."""
     kept = points.where(valid_slice(F.col("label"), F.col("value")))
-    numbered = dense_positions(kept, keys, ["row_no"], F.lit(True), "slice_no")
+    numbered = row_positions(kept, keys, "row_no", F.lit(True), "slice_no")
     totals = kept.groupBy(*keys).agg(F.sum("value").alias("_total"))
     return numbered.join(totals, list(keys)).withColumn("share", F.col("value") / F.col("_total")).withColumn(
         "slice_no", F.col("slice_no").cast("int")

@@ -9,7 +9,7 @@ offsets, column layouts) are aggregated and joined back by ``file_id``.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -110,28 +110,6 @@ def parse_exports(exports: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class Merged:
-    """The merge of a fleet's exports.
-
-    ``files``: one row per classified export (status, header, names, n_rows), no record data.
-    ``layout``: one row per (instance, section, col_no) with the column's name and counts.
-    ``sections``: one row per (instance, section): ordered ``names``, ``n_cols``, ``n_rows``, ``n_files``.
-    ``rows``: one row per merged record: ``values`` aligned to the section's ``names``.
-    ``parsed``: the staged parse, one row per classified export with its ``records``.
-    """
-
-    files: DataFrame
-    layout: DataFrame
-    sections: DataFrame
-    rows: DataFrame
-    parsed: DataFrame
-
-    def cells(self) -> DataFrame:
-        """One row per (instance, section, row_no, col_no) of every merged section."""
-        return cells_of(self.rows)
-
-
 def column_layout(ok_files: DataFrame) -> DataFrame:
     """Union of the header names of each section's files, in first-seen order.
 
@@ -149,65 +127,101 @@ def column_layout(ok_files: DataFrame) -> DataFrame:
     return firsts.withColumn("col_no", (F.row_number().over(w) - 1).cast("int")).drop("_first")
 
 
-def merge(files: DataFrame) -> Merged:
+def merge(files: DataFrame) -> "Merged":
     """Merge every instance's exports into ordered sections (see ``Merged``)."""
     return merge_parsed(stage(parse_exports(delivered_exports(files)), "parsed"))
 
 
-def merge_parsed(parsed: DataFrame) -> Merged:
+def merge_parsed(parsed: DataFrame) -> "Merged":
     """Merge exports that ``parse_exports`` has already parsed (one row per file)."""
-    meta_cols = ["file_id", "path", "instance", "file_name", "section", "arrived_at", "status", "error", "header", "names", "n_rows"]
-    meta = parsed.select(*meta_cols)
-    ok_files = meta.where(F.col("status") == "ok")
+    return Merged(parsed)
 
-    layout = column_layout(ok_files)
-    per_section = ok_files.groupBy("instance", "section").agg(
-        F.sum("n_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_files")
-    )
-    names = layout.groupBy("instance", "section").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("col_no", "column_name"))), lambda s: s["column_name"]).alias("names")
-    )
-    sections = per_section.join(names, ["instance", "section"], "left").select(
-        "instance",
-        "section",
-        F.coalesce("names", F.array().cast("array<string>")).alias("names"),
-        F.coalesce(F.size("names"), F.lit(0)).cast("int").alias("n_cols"),
-        "n_rows",
-        "n_files",
-    )
-    layout = layout.join(per_section.select("instance", "section", F.col("n_rows").alias("_section_rows")), ["instance", "section"]).select(
-        "instance", "section", "col_no", "column_name", "n_files",
-        (F.col("_section_rows") - F.col("_rows_with")).alias("missing_rows"),
-    )
 
-    offsets = running_offsets(
-        ok_files.select("file_id", "instance", "section", "file_name", "names", "n_rows"),
-        ["instance", "section"], ["file_name"], "n_rows", "row_offset",
-    )
-    file_info = offsets.join(sections.select("instance", "section", F.col("names").alias("_layout")), ["instance", "section"]).select(
-        "file_id",
-        F.col("_layout").alias("section_names"),
-        F.transform("_layout", lambda n: F.array_position(F.col("names"), n).cast("int")).alias("_src"),
-        "row_offset",
-    )
-    data = parsed.where(F.col("status") == "ok").select("file_id", "instance", "section", "file_name", "records")
-    rows = (
-        data.join(file_info, "file_id")
-        .select(
-            "instance", "section", "file_name", "section_names", "_src", "row_offset",
-            F.posexplode("records").alias("record_no", "_rec"),
+class Merged:
+    """The merge of a fleet's exports.
+
+    ``files``: one row per classified export (status, header, names, n_rows), no record data.
+    ``layout``: one row per (instance, section, col_no) with the column's name and counts.
+    ``sections``: one row per (instance, section): ordered ``names``, ``n_cols``, ``n_rows``, ``n_files``.
+    ``rows``: one row per merged record: ``values`` aligned to the section's ``names``, with the
+    section's ``n_cols`` and ``section_rows``; built on first use, since audits of files and
+    sections never need it.
+    ``parsed``: the parse, one row per classified export with its ``records``.
+    """
+
+    def __init__(self, parsed: DataFrame):
+        self.parsed = parsed
+        meta_cols = ["file_id", "path", "instance", "file_name", "section", "arrived_at", "status", "error", "header", "names", "n_rows"]
+        self.files = parsed.select(*meta_cols)
+        ok_files = self.files.where(F.col("status") == "ok")
+        self._ok_files = ok_files
+        layout = column_layout(ok_files)
+        per_section = ok_files.groupBy("instance", "section").agg(
+            F.sum("n_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_files")
+        )
+        names = layout.groupBy("instance", "section").agg(
+            F.transform(F.array_sort(F.collect_list(F.struct("col_no", "column_name"))), lambda s: s["column_name"]).alias("names")
         )
-        .select(
+        self.sections = per_section.join(names, ["instance", "section"], "left").select(
             "instance",
             "section",
-            "file_name",
-            F.col("record_no").cast("long").alias("record_no"),
-            (F.col("row_offset") + F.col("record_no")).alias("row_no"),
-            F.col("section_names").alias("names"),
-            F.transform("_src", lambda i: F.when(i > 0, F.try_element_at(F.col("_rec"), i))).alias("values"),
+            F.coalesce("names", F.array().cast("array<string>")).alias("names"),
+            F.coalesce(F.size("names"), F.lit(0)).cast("int").alias("n_cols"),
+            "n_rows",
+            "n_files",
         )
-    )
-    return Merged(files=meta, layout=layout, sections=sections, rows=rows, parsed=parsed)
+        self.layout = layout.join(
+            per_section.select("instance", "section", F.col("n_rows").alias("_section_rows")), ["instance", "section"]
+        ).select(
+            "instance", "section", "col_no", "column_name", "n_files",
+            (F.col("_section_rows") - F.col("_rows_with")).alias("missing_rows"),
+        )
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        offsets = running_offsets(
+            self._ok_files.select("file_id", "instance", "section", "file_name", "names", "n_rows"),
+            ["instance", "section"], ["file_name"], "n_rows", "row_offset",
+        )
+        file_info = offsets.join(
+            self.sections.select(
+                "instance", "section", F.col("names").alias("_layout"), "n_cols", F.col("n_rows").alias("section_rows")
+            ),
+            ["instance", "section"],
+        ).select(
+            "file_id",
+            F.col("_layout").alias("section_names"),
+            F.transform("_layout", lambda n: F.array_position(F.col("names"), n).cast("int")).alias("_src"),
+            "row_offset",
+            "n_cols",
+            "section_rows",
+        )
+        data = self.parsed.where(F.col("status") == "ok").select("file_id", "instance", "section", "file_name", "records")
+        rows = (
+            data.join(file_info, "file_id")
+            .select(
+                "instance", "section", "file_name", "section_names", "_src", "row_offset", "n_cols", "section_rows",
+                F.posexplode("records").alias("record_no", "_rec"),
+            )
+            .select(
+                "instance",
+                "section",
+                "file_name",
+                F.col("record_no").cast("long").alias("record_no"),
+                (F.col("row_offset") + F.col("record_no")).alias("row_no"),
+                F.col("section_names").alias("names"),
+                F.transform("_src", lambda i: F.when(i > 0, F.try_element_at(F.col("_rec"), i))).alias("values"),
+                "n_cols",
+                "section_rows",
+            )
+        )
+        # Reports and audits read the merged rows, often in several branches of one plan; staging
+        # them once keeps those branches from repeating the joins and the explode.
+        return stage(rows, "rows")
+
+    def cells(self) -> DataFrame:
+        """One row per (instance, section, row_no, col_no) of every merged section."""
+        return cells_of(self.rows)
 
 
 def cells_of(rows: DataFrame) -> DataFrame:

@@ -13,6 +13,10 @@ share of all files, so these helpers use a two-level prefix sum instead:
 
 The slice assignment is written to the staging folder before it is read twice, so both reads see
 the same slices even if a task is retried.
+
+When the order is a stored integer position (``row_no``), ``block_offsets`` gets the same effect
+without sampling or staging: fixed blocks of positions are the slices, which is deterministic and
+bounds every window partition by the block size.
 """
 
 from __future__ import annotations
@@ -61,6 +65,43 @@ def running_offsets(
     return out.drop("_slice", "_size", "_local", "_start")
 
 
+# Rows per block of stored positions in ``block_offsets``.
+BLOCK_ROWS = 1 << 16
+
+
+def block_offsets(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    position: str,
+    size: Column | str,
+    out_col: str = "offset",
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """Add ``out_col``: the sum of ``size`` over rows of the same group with a smaller ``position``.
+
+    ``position`` is an integer unique within each group (such as ``row_no``).
+    """
+    size_col = F.col(size) if isinstance(size, str) else size
+    keyed = df.withColumn("_size", size_col.cast("long")).withColumn("_blk", F.floor(F.col(position) / block_rows))
+    w_in = Window.partitionBy(*group_cols, "_blk").orderBy(position)
+    local = keyed.withColumn(
+        "_local", F.coalesce(F.sum("_size").over(w_in.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    )
+    parts = keyed.groupBy(*group_cols, "_blk").agg(F.sum("_size").alias("_part"))
+    w_blocks = Window.partitionBy(*group_cols).orderBy("_blk")
+    starts = parts.withColumn(
+        "_start", F.coalesce(F.sum("_part").over(w_blocks.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ).drop("_part")
+    out = local.join(starts, [*group_cols, "_blk"]).withColumn(out_col, F.col("_start") + F.col("_local"))
+    return out.drop("_blk", "_size", "_local", "_start")
+
+
+def row_positions(df: DataFrame, group_cols: Sequence[str], position: str, keep: Column | str, out_col: str) -> DataFrame:
+    """Add ``out_col``: the 0-based rank of each kept row among kept rows of its group, by ``position``."""
+    keep_col = F.col(keep) if isinstance(keep, str) else keep
+    return block_offsets(df, group_cols, position, F.when(keep_col, 1).otherwise(0), out_col)
+
+
 def dense_positions(
     df: DataFrame,
     group_cols: Sequence[str],

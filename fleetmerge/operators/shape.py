@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .ordering import dense_positions
+from .ordering import row_positions
 
 NULL_TEXT = "nan"
 
@@ -108,7 +108,7 @@ def transpose_cells(rows: DataFrame, keys: Sequence[str], drop_unnamed: bool = F
     base = rows.withColumn("_m", F.size("names")).withColumn("_key", F.coalesce(F.try_element_at(F.col("values"), F.lit(1)), F.lit(NULL_TEXT)))
     if drop_unnamed:
         base = base.withColumn("_first_kept", header_kept(F.try_element_at(F.col("names"), F.lit(1))))
-        base = dense_positions(base, keys, ["row_no"], header_kept(F.col("_key")), "_kept_before")
+        base = row_positions(base, keys, "row_no", header_kept(F.col("_key")), "_kept_before")
         base = base.where(header_kept(F.col("_key"))).withColumn(
             "_col", F.col("_kept_before") + F.when(F.col("_first_kept"), 1).otherwise(0)
         )

@@ -31,7 +31,7 @@ class Fleet:
 
     @cached_property
     def specs(self) -> DataFrame:
-        return tables.report_specs(self.spark, self.root)
+        return report.local_specs(tables.report_specs(self.spark, self.root))
 
     @cached_property
     def template_files(self) -> DataFrame:

@@ -22,14 +22,24 @@ MAX_BROADCAST_SPECS = 10_000
 TABLE_KEYS = ["instance", "placeholder"]
 
 
+def local_specs(specs: DataFrame) -> DataFrame:
+    """The spec table, checked to be small and held in the plan as local rows, so every later
+    join broadcasts it without another scan or size check."""
+    rows = specs.limit(MAX_BROADCAST_SPECS + 1).collect()
+    if len(rows) > MAX_BROADCAST_SPECS:
+        raise ValueError(f"the spec table holds more than {MAX_BROADCAST_SPECS} rows")
+    return specs.sparkSession.createDataFrame(rows, specs.schema)
+
+
 def spec_set(specs: DataFrame, name: str) -> DataFrame:
     """The specs of one set, one row per spec (repeated deliveries of a spec row collapse)."""
     return specs.where(F.col("spec_set") == name).dropDuplicates(["spec_set", "spec_no"])
 
 
 def small(specs: DataFrame) -> DataFrame:
-    """Broadcast hint for a spec table whose size has been checked."""
-    if specs.limit(MAX_BROADCAST_SPECS + 1).count() <= MAX_BROADCAST_SPECS:
+    """Broadcast hint for a spec table whose size has been checked (local rows were checked by
+    ``local_specs``)."""
+    if specs.isLocal() or specs.limit(MAX_BROADCAST_SPECS + 1).count() <= MAX_BROADCAST_SPECS:
         return F.broadcast(specs)
     return specs
 
@@ -51,11 +61,7 @@ def for_each_spec(keys: DataFrame, specs: DataFrame) -> DataFrame:
 
 def _spec_rows(merged: Merged, specs: DataFrame) -> DataFrame:
     """Merged rows of every (instance, spec) whose section exists, with the section's size."""
-    rows = merged.rows.join(
-        merged.sections.select("instance", "section", "n_cols", F.col("n_rows").alias("section_rows")),
-        ["instance", "section"],
-    )
-    return rows.join(small(specs), "section")
+    return merged.rows.join(small(specs), "section")
 
 
 def report_tables(merged: Merged, specs: DataFrame, name: str = "standard") -> DataFrame:
