@@ -81,6 +81,25 @@ def export_manifest(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# Collection stamp in an export name: yyyyMMddHHmmss plus four more digits, before ".csv".
+STAMP_PATTERN = r"-([0-9]{14})[0-9]{4}\.csv$"
+
+
+def late_exports(spark: SparkSession, root: str, late_after_hours: float = 24.0) -> DataFrame:
+    """Arrival audit: each classified export with the collection time in its name, when it landed,
+    the delay in hours and whether it came later than ``late_after_hours``. Names without a stamp
+    give a null collection time and are never late."""
+    files = Fleet(spark, root).files.select("file_id", "path", "arrived_at").dropDuplicates(["file_id"])
+    listed = ingest.classify_exports(ingest.list_exports(files)).join(files, "path")
+    stamp = F.regexp_extract(F.col("file_name"), STAMP_PATTERN, 1)
+    collected = F.when(stamp != "", F.to_timestamp(stamp, "yyyyMMddHHmmss")).cast("timestamp_ntz")
+    delay = (F.unix_timestamp("arrived_at") - F.unix_timestamp(collected)) / 3600.0
+    return listed.select(
+        "instance", "file_name", "section", collected.alias("collected_at"), "arrived_at",
+        delay.alias("delay_hours"), F.coalesce(delay > late_after_hours, F.lit(False)).alias("late"),
+    )
+
+
 # ---------------------------------------------------------------- merge
 
 

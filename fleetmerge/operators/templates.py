@@ -16,6 +16,8 @@ from ..functions.naming import instance_key, is_word_template
 # The token filled with the report period, and the regions where it is filled.
 PERIOD_TOKEN = "<collect_date>"
 FILLED_REGIONS = ["body", "table", "footer"]
+# A placeholder token as it appears in template text.
+TOKEN_PATTERN = r"<[^<>]*>"
 # Suffix that turns an instance into the name of its merged dataset.
 DATASET_SUFFIX = "_healthcheck_info.xlsx"
 
@@ -114,7 +116,13 @@ def bind_placeholders(blocks: DataFrame, bindable: DataFrame) -> DataFrame:
     spec order, every body block holding their placeholder that no earlier table displaced;
     charts bind the first block (block order) holding theirs among blocks no table displaced.
     """
-    hits = blocks.join(bindable, "file_name").where(F.col("text").contains(F.col("placeholder")))
+    # Placeholders are <token>s: every token a block holds is one candidate, so finding the
+    # blocks of a placeholder is an equi-join on (file_name, placeholder), not a pairing of
+    # every block with every spec.
+    tokens = blocks.select(
+        "file_name", "block_no", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(TOKEN_PATTERN), 0))).alias("placeholder")
+    )
+    hits = tokens.join(bindable, ["file_name", "placeholder"])
     tables = hits.where(F.col("kind") == "table").groupBy("file_name", "block_no").agg(
         F.min(F.struct("spec_no", "placeholder")).alias("_t")
     ).select("file_name", "block_no", F.col("_t.placeholder").alias("placeholder"), F.lit("table").alias("kind"))
