@@ -217,7 +217,7 @@ class Merged:
         )
         # Reports and audits read the merged rows, often in several branches of one plan; staging
         # them once keeps those branches from repeating the joins and the explode.
-        return stage(rows, "rows")
+        return stage(rows, "rows", partition_by=["section"], cluster_by=["section", "instance", "row_no"])
 
     def cells(self) -> DataFrame:
         """One row per (instance, section, row_no, col_no) of every merged section."""

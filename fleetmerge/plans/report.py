@@ -28,12 +28,16 @@ def local_specs(specs: DataFrame) -> DataFrame:
     rows = specs.limit(MAX_BROADCAST_SPECS + 1).collect()
     if len(rows) > MAX_BROADCAST_SPECS:
         raise ValueError(f"the spec table holds more than {MAX_BROADCAST_SPECS} rows")
-    return specs.sparkSession.createDataFrame(rows, specs.schema)
+    first = {}
+    for r in rows:
+        first.setdefault((r["spec_set"], r["spec_no"]), r)
+    return specs.sparkSession.createDataFrame(list(first.values()), specs.schema)
 
 
 def spec_set(specs: DataFrame, name: str) -> DataFrame:
     """The specs of one set, one row per spec (repeated deliveries of a spec row collapse)."""
-    return specs.where(F.col("spec_set") == name).dropDuplicates(["spec_set", "spec_no"])
+    chosen = specs.where(F.col("spec_set") == name)
+    return chosen if specs.isLocal() else chosen.dropDuplicates(["spec_set", "spec_no"])
 
 
 def small(specs: DataFrame) -> DataFrame:

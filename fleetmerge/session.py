@@ -48,14 +48,22 @@ def new_stage_folder(spark: SparkSession, name: str) -> str | None:
     return f"{base.rstrip('/')}/fleetmerge-{name}-{uuid.uuid4().hex}"
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
+def stage(df: DataFrame, name: str, partition_by: list[str] | None = None, cluster_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` once to the shared staging folder and return the table read back.
 
-    Without a checkpoint folder the plan is returned as is and recomputed by each reader.
+    ``partition_by`` writes one folder per value, so later filters and joins on those columns
+    read only the folders they need; ``cluster_by`` range-partitions the rows first, so each task
+    writes few folders while a large value is still split over several tasks. The table is read
+    back with its own schema, so partition values keep their type (a section named ``34`` stays
+    text). Without a checkpoint folder the plan is returned as is and recomputed by each reader.
     """
     spark = df.sparkSession
     folder = new_stage_folder(spark, name)
     if folder is None:
         return df
-    df.write.mode("errorifexists").parquet(folder)
-    return spark.read.parquet(folder)
+    out = df.repartitionByRange(*cluster_by) if cluster_by else df
+    writer = out.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder).select(*df.columns)
