@@ -148,16 +148,17 @@ def row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_exports(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Merge every instance's exports into ordered sections, write the section store (cells,
-    column types) and return its cells read back."""
+    column types) as its newest run and return that run's cells read back."""
     fleet = Fleet(spark, root)
     folder = store or stores.default_folder(spark, "sections")
     cells = fleet.merged.cells()
-    stores.write_sections(cells, types.infer_types(cells), folder)
-    return stores.read_cells(spark, folder)
+    run = stores.write_sections(cells, types.infer_types(cells), folder)
+    return stores.read_cells(spark, folder, run)
 
 
 def write_sections(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Write the merged store (replacing earlier output) and read it back."""
+    """Write the merged store as a new run (which readers then take instead of earlier ones) and
+    read it back."""
     return merge_exports(spark, root, store)
 
 
@@ -424,25 +425,19 @@ def resolved_template_text(spark: SparkSession, root: str, as_of: dt.date | str
     return Fleet(spark, root).resolved_text(_as_of(as_of))
 
 
-def template_report_cells(spark: SparkSession, root: str) -> DataFrame:
-    """Table cells of every fleet report, keyed by template."""
-    fleet = Fleet(spark, root)
+def _template_cells(fleet: Fleet) -> DataFrame:
     return fleet.matched().join(fleet.tables("standard"), "instance").select(
         "file_name", "instance", "placeholder", "row_no", "col_no", "header", "text"
     )
 
 
-def template_chart_slices(spark: SparkSession, root: str) -> DataFrame:
-    """Chart slices of every fleet report, keyed by template."""
-    fleet = Fleet(spark, root)
+def _template_slices(fleet: Fleet) -> DataFrame:
     return fleet.matched().join(fleet.charts("standard"), "instance").select(
         "file_name", "instance", "placeholder", "title", "slice_no", "label", "value", "share"
     )
 
 
-def template_status(spark: SparkSession, root: str) -> DataFrame:
-    """Status of every template and of every placeholder of the matched ones."""
-    fleet = Fleet(spark, root)
+def _template_status(fleet: Fleet) -> DataFrame:
     per_file = fleet.matches.select(
         "file_name", F.lit(None).cast("string").alias("placeholder"), "instance", "status", F.lit(None).cast("long").alias("n_rows")
     )
@@ -452,6 +447,21 @@ def template_status(spark: SparkSession, root: str) -> DataFrame:
     return per_file.unionByName(per_spec)
 
 
+def template_report_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Table cells of every fleet report, keyed by template."""
+    return _template_cells(Fleet(spark, root))
+
+
+def template_chart_slices(spark: SparkSession, root: str) -> DataFrame:
+    """Chart slices of every fleet report, keyed by template."""
+    return _template_slices(Fleet(spark, root))
+
+
+def template_status(spark: SparkSession, root: str) -> DataFrame:
+    """Status of every template and of every placeholder of the matched ones."""
+    return _template_status(Fleet(spark, root))
+
+
 def tables_only_report(
     spark: SparkSession, root: str, instance: str | None = None, template: str | None = None, output: str | None = None
 ) -> DataFrame:
@@ -475,10 +485,10 @@ def tables_only_report(
     text = runs
     for token in sorted(placeholders):
         text = text.withColumn("text", F.when(F.col("region") == "body", F.replace("text", F.lit(token), F.lit(""))).otherwise(F.col("text")))
-    folder = output or stores.default_folder(spark, "tables_only_report")
-    cells.write.mode("overwrite").parquet(f"{folder}/cells")
-    text.write.mode("overwrite").parquet(f"{folder}/text")
-    return spark.read.parquet(f"{folder}/cells").select("instance", "placeholder", "row_no", "col_no", "header", "text")
+    run = stores.new_run(output or stores.default_folder(spark, "tables_only_report"))
+    cells.write.parquet(f"{run}/cells")
+    text.write.parquet(f"{run}/text")
+    return spark.read.parquet(f"{run}/cells").select("instance", "placeholder", "row_no", "col_no", "header", "text")
 
 
 def tables_dated_report(spark: SparkSession, root: str, instance: str | None = None) -> DataFrame:
@@ -512,15 +522,15 @@ def fleet_reports(spark: SparkSession, root: str, as_of: dt.date | str | None =
     """One row per catalog template summarising its report: match, tables, charts, date, status."""
     fleet = Fleet(spark, root)
     when = _as_of(as_of)
-    status = template_status(spark, root)
+    status = _template_status(fleet)
     per_spec = status.where(F.col("placeholder").isNotNull()).groupBy("file_name").agg(
         F.sum(F.when(F.col("status") == "ok", 1).otherwise(0)).alias("n_ok"),
         F.sum(F.when(F.col("status").isin("missing", "failed", "empty"), 1).otherwise(0)).alias("n_not_filled"),
     )
-    cells = template_report_cells(spark, root).groupBy("file_name").agg(
+    cells = _template_cells(fleet).groupBy("file_name").agg(
         F.countDistinct("placeholder").alias("n_tables"), F.count(F.lit(1)).alias("n_cells")
     )
-    slices = template_chart_slices(spark, root).groupBy("file_name").agg(
+    slices = _template_slices(fleet).groupBy("file_name").agg(
         F.countDistinct("placeholder").alias("n_charts"), F.count(F.lit(1)).alias("n_slices")
     )
     stamped = templates.stamp_period(fleet.catalog, fleet.runs(), when)
@@ -548,13 +558,13 @@ def write_report(spark: SparkSession, root: str, output: str | None = None, as_o
     fleet = Fleet(spark, root)
     folder = output or stores.default_folder(spark, "reports")
     parts = {
-        "cells": template_report_cells(spark, root),
-        "slices": template_chart_slices(spark, root),
+        "cells": _template_cells(fleet),
+        "slices": _template_slices(fleet),
         "text": fleet.resolved_text(_as_of(as_of)),
-        "status": template_status(spark, root),
+        "status": _template_status(fleet),
     }
-    stores.write_report_parts(parts, folder)
-    return stores.read_report_part(spark, folder, "status", REPORT_STATUS_SCHEMA).select(
+    run = stores.write_report_parts(parts, folder)
+    return stores.read_report_part(spark, folder, "status", REPORT_STATUS_SCHEMA, run).select(
         "file_name", "placeholder", "instance", "status", "n_rows"
     )
 

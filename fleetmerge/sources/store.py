@@ -1,13 +1,18 @@
 """Sinks: the merged-section store and the report store.
 
 The merged store keeps every cell of every section of every instance, partitioned by section, with
-the column names and inferred types beside the rows. Writing replaces whatever an earlier run
-left in the folder. Section names are read back as text whatever they look like (``34``,
-``1.5``), because the store is always read with its declared schema.
+the column names and inferred types beside the rows. Each write goes to a new run folder
+``<store>/run=<UTC time>-<id>`` and readers take the newest run, so a write replaces earlier
+output for every reader without deleting anything the job did not make itself. Section names are
+read back as text whatever they look like (``34``, ``1.5``), because the store is always read
+with its declared schema.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,43 +50,70 @@ def default_folder(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/fleetmerge/{name}"
 
 
-def write_sections(cells: DataFrame, column_types: DataFrame, store: str) -> None:
+def new_run(store: str) -> str:
+    """A fresh run folder under ``store``; run names sort in write order."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{store.rstrip('/')}/run={stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_run(spark: SparkSession, store: str) -> str:
+    """The newest run folder of ``store`` (a listing of the store's own run folders)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(store)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    runs = sorted(st.getPath().getName() for st in fs.listStatus(path) if st.getPath().getName().startswith("run="))
+    if not runs:
+        raise FileNotFoundError(f"no run in {store}")
+    return f"{store.rstrip('/')}/{runs[-1]}"
+
+
+def write_sections(cells: DataFrame, column_types: DataFrame, store: str) -> str:
     """Write merged cells and their column types, partitioned by section, replacing the folder.
 
     Range partitioning on (section, instance, row_no) keeps each task's output to a few section
-    folders of sorted rows while a very large section is still split over many tasks.
+    folders of sorted rows while a very large section is still split over many tasks. Returns
+    the run folder written.
     """
+    run = new_run(store)
     (
         cells.select(*[f.name for f in CELLS_SCHEMA.fields])
         .repartitionByRange("section", "instance", "row_no", "col_no")
         .sortWithinPartitions("section", "instance", "row_no", "col_no")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("section")
-        .parquet(f"{store}/cells")
+        .parquet(f"{run}/cells")
     )
     (
         column_types.select(*[f.name for f in COLUMNS_SCHEMA.fields])
         .repartitionByRange("section", "instance", "col_no")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("section")
-        .parquet(f"{store}/columns")
+        .parquet(f"{run}/columns")
     )
+    return run
 
 
-def read_cells(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.schema(CELLS_SCHEMA).parquet(f"{store}/cells").select(*CELL_COLUMNS)
+def read_cells(spark: SparkSession, store: str, run: str | None = None) -> DataFrame:
+    """Cells of one run (default: the newest) of a section store."""
+    folder = run or latest_run(spark, store)
+    return spark.read.schema(CELLS_SCHEMA).parquet(f"{folder}/cells").select(*CELL_COLUMNS)
 
 
-def read_columns(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.schema(COLUMNS_SCHEMA).parquet(f"{store}/columns")
+def read_columns(spark: SparkSession, store: str, run: str | None = None) -> DataFrame:
+    folder = run or latest_run(spark, store)
+    return spark.read.schema(COLUMNS_SCHEMA).parquet(f"{folder}/columns")
 
 
-def write_report_parts(parts: dict[str, DataFrame], folder: str) -> None:
+def write_report_parts(parts: dict[str, DataFrame], folder: str) -> str:
     """Write each part of the finished reports (cells, slices, text, status) partitioned by
-    template file name, replacing earlier output."""
+    template file name, as a new run of ``folder``; returns the run folder. One template's
+    report is bounded (capped tables, capped charts, its own text), so hashing on the template
+    name gives even tasks and one file per template."""
+    run = new_run(folder)
     for name, df in parts.items():
-        df.repartitionByRange("file_name").write.mode("overwrite").partitionBy("file_name").parquet(f"{folder}/{name}")
+        df.repartition("file_name").write.mode("errorifexists").partitionBy("file_name").parquet(f"{run}/{name}")
+    return run
 
 
-def read_report_part(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{folder}/{name}")
+def read_report_part(spark: SparkSession, folder: str, name: str, schema: T.StructType, run: str | None = None) -> DataFrame:
+    return spark.read.schema(schema).parquet(f"{run or latest_run(spark, folder)}/{name}")
