@@ -520,7 +520,7 @@ REPORT_STATUS_SCHEMA = T.StructType(
 
 def fleet_reports(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     """One row per catalog template summarising its report: match, tables, charts, date, status."""
-    fleet = Fleet(spark, root)
+    fleet = Fleet(spark, root, reuse=True)
     when = _as_of(as_of)
     status = _template_status(fleet)
     per_spec = status.where(F.col("placeholder").isNotNull()).groupBy("file_name").agg(
@@ -555,7 +555,7 @@ def fleet_reports(spark: SparkSession, root: str, as_of: dt.date | str | None =
 def write_report(spark: SparkSession, root: str, output: str | None = None, as_of: dt.date | str | None = None) -> DataFrame:
     """Store each finished report's cells, slices, resolved text and status under its template's
     name (partitioned by template file name), and return the status part read back."""
-    fleet = Fleet(spark, root)
+    fleet = Fleet(spark, root, reuse=True)
     folder = output or stores.default_folder(spark, "reports")
     parts = {
         "cells": _template_cells(fleet),

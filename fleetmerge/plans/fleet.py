@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..operators import ingest, templates
 from ..operators.ingest import Merged
+from ..session import stage
 from ..sources import tables
 from . import report
 
@@ -20,10 +21,22 @@ from . import report
 class Fleet:
     """Input tables of one folder plus the merge and report results derived from them."""
 
-    def __init__(self, spark: SparkSession, root: str, files: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, root: str, files: DataFrame | None = None, reuse: bool = False):
+        """``reuse``: stage report tables, charts and statuses on first use, for jobs that read
+        them in several outputs (each output would otherwise recompute them)."""
         self.spark = spark
         self.root = root
         self._files = files
+        self._reuse = reuse
+        self._memo: dict[tuple[str, str], DataFrame] = {}
+
+    def _kept(self, kind: str, spec_set: str, build) -> DataFrame:
+        if not self._reuse:
+            return build()
+        key = (kind, spec_set)
+        if key not in self._memo:
+            self._memo[key] = stage(build(), f"{kind}-{spec_set}")
+        return self._memo[key]
 
     @cached_property
     def files(self) -> DataFrame:
@@ -58,13 +71,15 @@ class Fleet:
         return templates.template_runs_of(self.catalog, self.template_runs)
 
     def tables(self, spec_set: str = "standard") -> DataFrame:
-        return report.report_tables(self.merged, self.specs, spec_set)
+        return self._kept("tables", spec_set, lambda: report.report_tables(self.merged, self.specs, spec_set))
 
     def charts(self, spec_set: str = "standard") -> DataFrame:
-        return report.chart_series(self.merged, self.specs, spec_set)
+        return self._kept("charts", spec_set, lambda: report.chart_series(self.merged, self.specs, spec_set))
 
     def status(self, spec_set: str = "standard") -> DataFrame:
-        return report.resolve_specs(self.merged, self.specs, spec_set)
+        return self._kept(
+            "status", spec_set, lambda: report.resolve_specs(self.merged, self.specs, spec_set, self.charts(spec_set))
+        )
 
     def matched(self) -> DataFrame:
         return self.matches.where(F.col("status") == "matched").select("file_name", "instance")
