@@ -98,4 +98,6 @@ class Fleet:
     def resolved_text(self, as_of, spec_set: str = "standard") -> DataFrame:
         runs = self.runs().join(self.matched().select("file_name"), "file_name", "left_semi")
         stamped = templates.substitute_text(runs, as_of)
-        return templates.resolved_text(stamped, self.bindings(spec_set))
+        # The bindings (a small table) are read by two branches of the text plan; staging them
+        # keeps the whole report evaluation from running twice.
+        return templates.resolved_text(stamped, stage(self.bindings(spec_set), "bindings"))
