@@ -3,8 +3,8 @@
 A Structured Streaming query reads delivered files (``file_id, path, content, arrived_at``) and
 handles each micro-batch in ``foreachBatch``:
 
-1. parse the batch's exports and write them to ``<state>/parsed/batch=<id>`` (overwriting, so a
-   batch replayed after a restart writes the same rows again);
+1. parse the batch's exports and write them to ``<state>/parsed/section=<s>/batch=<id>``
+   (overwriting, so a batch replayed after a restart writes the same rows again);
 2. find the (instance, section) pairs the batch touches;
 3. re-merge only those sections from every parsed file seen so far (repeated deliveries count
    once by ``file_id``), so a late file takes the place its name gives it and ``row_no`` of
@@ -50,26 +50,33 @@ def _write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> No
     )
 
 
-def _all_parsed(spark: SparkSession, state: str) -> DataFrame:
-    parsed = spark.read.parquet(_parsed_store(state))
-    return parsed.dropDuplicates(["file_id"]).drop("batch")
+def _read_parsed(spark: SparkSession, state: str, schema) -> DataFrame:
+    # Read with the written schema: partition values such as a section named 34 stay text.
+    return spark.read.schema(schema).parquet(_parsed_store(state)).select(*schema.fieldNames())
 
 
 def process_batch(batch: DataFrame, batch_id: int, state: str, specs: DataFrame | None = None, spec_set: str = "standard") -> None:
-    """Fold one micro-batch of delivered files into the stores under ``state``."""
+    """Fold one micro-batch of delivered files into the stores under ``state``.
+
+    The parsed store is partitioned by section and batch: a replayed batch rewrites exactly its
+    own partitions, and re-merging the touched sections reads only their section folders.
+    """
     spark = batch.sparkSession
     parsed_new = ingest.parse_exports(ingest.delivered_exports(batch)).withColumn("batch", F.lit(batch_id))
-    _write_partitions(parsed_new, _parsed_store(state), ["batch"])
-    touched = spark.read.parquet(_parsed_store(state)).where(F.col("batch") == batch_id).select(*SECTION_KEYS).distinct()
-    everything = _all_parsed(spark, state)
-
-    sections = everything.join(touched, SECTION_KEYS, "left_semi")
+    _write_partitions(parsed_new, _parsed_store(state), ["section", "batch"])
+    stored = _read_parsed(spark, state, parsed_new.schema)
+    touched = stored.where(F.col("batch") == batch_id).select(*SECTION_KEYS).distinct()
+    touched_sections = [r["section"] for r in touched.select("section").distinct().collect()]
+    # A file's section comes from its path, so filtering on the section partition before
+    # de-duplicating by file_id reads only the touched section folders.
+    relevant = stored.where(F.col("section").isin(touched_sections))
+    sections = relevant.join(touched, SECTION_KEYS, "left_semi").dropDuplicates(["file_id"]).drop("batch")
     merged = ingest.merge_parsed(sections)
     _write_partitions(merged.cells(), cells_store(state), ["instance", "section"])
 
     if specs is not None:
         instances = touched.select("instance").distinct()
-        whole = ingest.merge_parsed(everything.join(instances, "instance", "left_semi"))
+        whole = ingest.merge_parsed(stored.join(instances, "instance", "left_semi").dropDuplicates(["file_id"]).drop("batch"))
         cells = report.report_tables(whole, specs, spec_set)
         _write_partitions(cells, report_store(state), ["instance"])
 
@@ -89,13 +96,19 @@ def start(
     return writer.start()
 
 
+CELLS_SCHEMA = "row_no bigint, col_no int, column_name string, file_name string, value string, instance string, section string"
+REPORT_SCHEMA = "placeholder string, row_no bigint, col_no int, header string, text string, instance string"
+
+
 def read_cells(spark: SparkSession, state: str) -> DataFrame:
-    """The merged cells kept current by the stream."""
-    return spark.read.parquet(cells_store(state)).select(
+    """The merged cells kept current by the stream (partition values read as text)."""
+    return spark.read.schema(CELLS_SCHEMA).parquet(cells_store(state)).select(
         "instance", "section", "row_no", "col_no", "column_name", "file_name", "value"
     )
 
 
 def read_report_cells(spark: SparkSession, state: str) -> DataFrame:
     """The report table cells kept current by the stream."""
-    return spark.read.parquet(report_store(state)).select("instance", "placeholder", "row_no", "col_no", "header", "text")
+    return spark.read.schema(REPORT_SCHEMA).parquet(report_store(state)).select(
+        "instance", "placeholder", "row_no", "col_no", "header", "text"
+    )
