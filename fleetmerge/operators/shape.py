@@ -4,7 +4,7 @@ These operators work on "table rows": one row per table row with ``row_no`` (sto
 ``names`` and ``values`` (arrays aligned by position) and ``n_rows`` (the table's row count),
 plus whatever key columns identify the table (``instance, section`` or ``instance, placeholder``).
 Parameters such as positions and caps are columns, so one plan evaluates a different spec per
-table (after a join with the specs) without any driver-side loop.
+table (after a join with the specs) without looping over tables in Python.
 """
 
 from __future__ import annotations
