@@ -192,8 +192,6 @@ def merged_index(captures: DataFrame) -> DataFrame:
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Archive every page, read the archives back, and give each record its place in the index."""
     folder = new_stage_folder(spark, "warc")
-    if folder is None:
-        raise ValueError("archives need a shared folder: set spark.checkpoint.dir")
     write_id = write_archives(mark_revisits(read_table(spark, root, "pages")), folder)
     records = stage(read_archives(spark, folder, write_id).drop("payload"), "captures")
     index = merged_index(records)
