@@ -8,6 +8,7 @@ the staged table, and it keeps every later read deterministic.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,23 +30,25 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "fleet
     )
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder of the cluster, or None when the session names none."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The folder for staged tables: what ``spark.checkpoint.dir`` names, which all executors share.
+
+    A session on this machine alone that names none gets a new temporary folder. On a cluster that
+    would put each executor's files where no other one sees them, so there it is an error.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    try:
-        return spark.sparkContext.getCheckpointDir()
-    except Exception:
-        return None
+    if not (context.master == "local" or context.master.startswith("local[")):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetmerge-"))
+    return context.getCheckpointDir()
 
 
-def new_stage_folder(spark: SparkSession, name: str) -> str | None:
+def new_stage_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint folder for one staged table of this run."""
-    base = checkpoint_dir(spark)
-    if not base:
-        return None
-    return f"{base.rstrip('/')}/fleetmerge-{name}-{uuid.uuid4().hex}"
+    return f"{checkpoint_dir(spark).rstrip('/')}/fleetmerge-{name}-{uuid.uuid4().hex}"
 
 
 def stage(df: DataFrame, name: str, partition_by: list[str] | None = None, cluster_by: list[str] | None = None) -> DataFrame:
@@ -55,12 +58,10 @@ def stage(df: DataFrame, name: str, partition_by: list[str] | None = None, clust
     read only the folders they need; ``cluster_by`` range-partitions the rows first, so each task
     writes few folders while a large value is still split over several tasks. The table is read
     back with its own schema, so partition values keep their type (a section named ``34`` stays
-    text). Without a checkpoint folder the plan is returned as is and recomputed by each reader.
+    text).
     """
     spark = df.sparkSession
     folder = new_stage_folder(spark, name)
-    if folder is None:
-        return df
     out = df.repartitionByRange(*cluster_by) if cluster_by else df
     writer = out.write.mode("errorifexists")
     if partition_by:
