@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,10 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmerge.llm.batches import map_batches
+from fleetmerge.session import stage
 from fleetmerge.sources.tables import read_table
 
 SAMPLE_DOCS = 8000
-FEATURES = 4096
+FEATURES = 1024
 LEAST_SUPPORT = 5
 LEAST_SHARE = 0.01
 LEAST_LIFT = 8.0
@@ -38,6 +40,12 @@ def word_features(word: str) -> list[int]:
     return [zlib.crc32(f"{word}$".encode()), *(zlib.crc32(word[:n].encode()) for n in _PREFIXES if len(word) >= n)]
 
 
+def text_features(text: str | None, distinct: bool = True) -> set[int] | list[int]:
+    """The features of a text's distinct words; one that several words share comes once or often."""
+    found = [h for word in set(_WORD.findall((text or "").lower())) for h in word_features(word)]
+    return set(found) if distinct else found
+
+
 @dataclass
 class SeverityModel:
     """Feature hash to weight, and the rising thresholds between grades."""
@@ -63,7 +71,7 @@ def fit_ordinal(x: np.ndarray, grades: np.ndarray, steps: int = 400, rate: float
     for step in range(1, steps + 1):
         weights, cuts = params[: x.shape[1]], params[x.shape[1] :]
         thresholds = cuts[0] + np.concatenate([[0.0], np.cumsum(np.exp(cuts[1:]))])
-        p = 1 / (1 + np.exp(-np.clip((x @ weights)[:, None] - thresholds, -30, 30)))
+        p = 1 / (1 + np.exp(-np.clip((x @ weights.astype(x.dtype))[:, None] - thresholds, -30, 30)))
         p = np.hstack([np.ones((len(x), 1)), p, np.zeros((len(x), 1))])  # P(grade >= k)
         rows = np.arange(len(x))
         high, low = p[rows, grades], p[rows, grades + 1]
@@ -72,7 +80,7 @@ def fit_ordinal(x: np.ndarray, grades: np.ndarray, steps: int = 400, rate: float
         signs[rows, grades] += slope[rows, grades]
         signs[rows, grades + 1] -= slope[rows, grades + 1]
         by_cut = -signs[:, 1:-1].mean(axis=0)
-        gradient = np.concatenate([x.T @ signs.sum(axis=1) / len(x) - decay * weights, [by_cut.sum()], np.exp(cuts[1:]) * (by_cut[None, :] * (above[None, :] >= above[1:, None])).sum(axis=1)])
+        gradient = np.concatenate([signs.sum(axis=1).astype(x.dtype) @ x / len(x) - decay * weights, [by_cut.sum()], np.exp(cuts[1:]) * (by_cut[None, :] * (above[None, :] >= above[1:, None])).sum(axis=1)])
         first = 0.9 * first + 0.1 * gradient
         second = 0.999 * second + 0.001 * gradient**2
         params = params + rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
@@ -91,36 +99,37 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_D
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
 
-    def count(batch: pa.RecordBatch) -> dict[str, list]:
-        features = []
-        for text in batch.column(1).to_pylist():
-            found = [h for word in set(_WORD.findall((text or "").lower())) for h in word_features(word)]
-            features.append(np.array(found, dtype=np.uint32).tobytes())
-        return {"toxic": batch.column(0), "features": features}
-
-    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(F.col("toxic").cast("bigint"), "text")
-    rows = map_batches(labelled, count, {"toxic": pa.int64(), "features": pa.binary()}).collect()
-    toxic = np.array([row["toxic"] > 0 for row in rows], dtype=bool)
-    if not toxic.any() or toxic.all():
+    labelled = stage(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(F.col("toxic").cast("bigint"), "text"), "labelled")
+    counts = {row["is_toxic"]: row["count"] for row in labelled.groupBy((F.col("toxic") > 0).alias("is_toxic")).count().collect()}
+    if len(counts) < 2:
         return SeverityModel({}, np.array([50.0, 51.0]))
-    held = [np.unique(np.frombuffer(row["features"], dtype=np.uint32), return_counts=True) for row in rows]
-    names, where = np.unique(np.concatenate([h for h, _ in held]), return_inverse=True)
-    owner = np.repeat(np.arange(len(rows)), [len(h) for h, _ in held])
-    times = np.concatenate([n for _, n in held])
-    in_toxic = np.bincount(where, weights=toxic[owner], minlength=len(names))
-    in_clean = np.bincount(where, minlength=len(names)) - in_toxic
-    lift = (in_toxic / toxic.sum()) / ((in_clean + 1) / (~toxic).sum())
-    marks = np.flatnonzero((in_toxic >= max(LEAST_SUPPORT, LEAST_SHARE * toxic.sum())) & (lift >= LEAST_LIFT))
-    marks = marks[np.argsort(-in_toxic[marks], kind="stable")][:FEATURES]
-    column = np.full(len(names), -1)
-    column[marks] = np.arange(len(marks))
-    chosen = column[where] >= 0
+
+    def count(batch: pa.RecordBatch) -> dict[str, list]:
+        seen: dict[bool, Counter[int]] = {True: Counter(), False: Counter()}
+        for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            seen[toxic > 0].update(text_features(text))
+        features = list(seen[True] | seen[False])
+        return {"feature": features, "in_toxic": [seen[True][h] for h in features], "in_clean": [seen[False][h] for h in features]}
+
+    counted = map_batches(labelled, count, {"feature": pa.int64(), "in_toxic": pa.int64(), "in_clean": pa.int64()})
+    totals = counted.groupBy("feature").agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_clean").alias("in_clean"))
+    lift = (F.col("in_toxic") / counts[True]) / ((F.col("in_clean") + 1) / counts[False])
+    marking = totals.where((F.col("in_toxic") >= max(LEAST_SUPPORT, LEAST_SHARE * counts[True])) & (lift >= LEAST_LIFT))
+    marks = [row["feature"] for row in marking.orderBy(F.desc("in_toxic"), "feature").limit(FEATURES).collect()]
+    column = {feature: at for at, feature in enumerate(marks)}
+
+    def mark(batch: pa.RecordBatch) -> dict[str, list]:
+        texts = batch.column(1).to_pylist()
+        return {"toxic": batch.column(0), "marks": [[column[h] for h in text_features(text, distinct=False) if h in column] for text in texts]}
+
+    rows = map_batches(labelled, mark, {"toxic": pa.int64(), "marks": pa.list_(pa.int64())}).collect()
+    toxic = np.array([row["toxic"] > 0 for row in rows])
     x = np.zeros((len(rows), len(marks)), dtype=np.float32)
-    x[owner[chosen], column[where[chosen]]] = times[chosen]
+    np.add.at(x, (np.repeat(np.arange(len(rows)), [len(row["marks"]) for row in rows]), np.array([at for row in rows for at in row["marks"]], dtype=int)), 1)
     marked = x.sum(axis=1)
     grades = toxic.astype(int) + (toxic & (marked > np.median(marked[toxic])))
     weights, thresholds = fit_ordinal(x, grades)
-    return SeverityModel(dict(zip(names[marks].tolist(), weights.tolist())), thresholds)
+    return SeverityModel(dict(zip(marks, weights.tolist())), thresholds)
 
 
 def severity(text: Column, model: SeverityModel) -> Column:
