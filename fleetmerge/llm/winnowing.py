@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from fleetmerge.session import stage
 from fleetmerge.sources.tables import read_table
 
 GRAM = 4
@@ -24,7 +25,7 @@ BASE = 65_599
 CHUNK_BITS = 2**28 - 1
 LAST_POSITION = 2**32 - 1
 BLOCK_IDS = 1024
-BLOCKS_TOGETHER = 4096
+MOST_BLOCKS = 100_000
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -68,25 +69,29 @@ def likeness(one: Column, other: Column) -> Column:
     return F.when((F.size(one) == 0) & (F.size(other) == 0), 1.0).when((F.size(one) == 0) | (F.size(other) == 0), 0.0).otherwise(pair)
 
 
-def _block_above(blocks: DataFrame) -> DataFrame:
-    """``block, above``: for each block the next larger one; null for the largest."""
-    group = F.floor(F.col("block") / BLOCKS_TOGETHER)
-    lowest = blocks.groupBy(group.alias("_group")).agg(F.min("block").alias("_lowest"))
-    onward = lowest.select("_group", F.lag("_lowest").over(Window.orderBy(F.desc("_group"))).alias("_onward"))
-    inside = F.lag("block").over(Window.partitionBy("_group").orderBy(F.desc("block")))
-    return blocks.withColumn("_group", group).withColumn("_inside", inside).join(onward, "_group").select("block", "head", F.coalesce("_inside", "_onward").alias("above"))
+def _blocks(docs: DataFrame) -> tuple[int, DataFrame]:
+    """The ids per block, and ``block, head``: each block with its largest id, ``MOST_BLOCKS`` at most."""
+    width = BLOCK_IDS
+    group = lambda name: F.floor(F.col(name) / width).alias("block")
+    blocks = stage(docs.groupBy(group("doc_id")).agg(F.max("doc_id").alias("head")), "blocks")
+    while blocks.count() > MOST_BLOCKS:
+        width *= 4
+        blocks = stage(blocks.groupBy(group("head")).agg(F.max("head").alias("head")), "blocks")
+    return width, blocks
 
 
 def with_next_document(docs: DataFrame, columns: list[str]) -> DataFrame:
     """``docs`` with ``next_<column>`` of the next document by falling ``doc_id``; the first follows the last.
 
     Documents are dealt into blocks of neighbouring ids, and each block also gets the first
-    document of the one below, so no step sorts or numbers the whole table in one task.
+    document of the one below, so no step sorts or numbers the whole table in one task. The list
+    of these first documents has ``MOST_BLOCKS`` rows at most and is sent to every task.
     """
-    block = F.floor(F.col("doc_id") / BLOCK_IDS)
-    heads = _block_above(docs.groupBy(block.alias("block")).agg(F.max("doc_id").alias("head")))
-    bottom = docs.agg(F.min(block)).first()[0]
-    guests = heads.select(F.col("head").alias("doc_id"), F.coalesce("above", F.lit(bottom)).alias("_above"))
+    width, blocks = _blocks(docs)
+    block = F.floor(F.col("doc_id") / width)
+    down = Window.orderBy(F.desc("block"))
+    above = F.coalesce(F.lag("block").over(down), F.min("block").over(down.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    guests = F.broadcast(blocks.select(F.col("head").alias("doc_id"), above.alias("_above")))
     own = F.array(F.struct(block.alias("block"), F.lit(False).alias("guest")))
     placed = docs.join(guests, "doc_id", "left").withColumn(
         "_at", F.explode(F.when(F.col("_above").isNull(), own).otherwise(F.concat(own, F.array(F.struct(F.col("_above").alias("block"), F.lit(True).alias("guest"))))))
