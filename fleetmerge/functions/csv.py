@@ -89,7 +89,7 @@ def to_value(field: Column) -> Column:
 
 def header_names(header: Column) -> Column:
     """Column names of a header: a blank name becomes ``Unnamed: i`` and a name repeated within
-    the header gets ``.1``, ``.2`` ... on its later copies."""
+    the header gets ``.1``, ``.2`` ... on its later copies, passing over names the header has."""
     named = F.transform(
         header, lambda h, i: F.when(h == "", F.concat(F.lit("Unnamed: "), i.cast("string"))).otherwise(h)
     )
@@ -97,6 +97,7 @@ def header_names(header: Column) -> Column:
     def rename(h: Column, i: Column) -> Column:
         earlier = F.size(F.filter(F.slice(named, F.lit(1), F.greatest(i, F.lit(1))), lambda x: x == h))
         seen = F.when(i == 0, F.lit(0)).otherwise(earlier)
-        return F.when(seen == 0, h).otherwise(F.concat(h, F.lit("."), seen.cast("string")))
+        numbered = F.transform(F.sequence(F.lit(1), 2 * F.size(named)), lambda k: F.concat(h, F.lit("."), k.cast("string")))
+        return F.when(seen == 0, h).otherwise(F.get(F.array_except(numbered, named), seen - 1))
 
     return F.transform(named, rename)

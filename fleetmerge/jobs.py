@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .functions.naming import section_name
-from .operators import charts, ingest, shape, templates, types
+from .operators import charts, collections, ingest, shape, templates, types
 from .plans.fleet import Fleet
 from .sources import store as stores
 
@@ -87,12 +87,12 @@ STAMP_PATTERN = r"-([0-9]{14})[0-9]{4}\.csv$"
 
 def late_exports(spark: SparkSession, root: str, late_after_hours: float = 24.0) -> DataFrame:
     """Arrival audit: each classified export with the collection time in its name, when it landed,
-    the delay in hours and whether it came later than ``late_after_hours``. Names without a stamp
-    give a null collection time and are never late."""
+    the delay in hours and whether it came later than ``late_after_hours``. Names without a stamp,
+    or with one that is no real time, give a null collection time and are never late."""
     files = Fleet(spark, root).files.select("file_id", "path", "arrived_at").dropDuplicates(["file_id"])
     listed = ingest.classify_exports(ingest.list_exports(files)).join(files, "path")
     stamp = F.regexp_extract(F.col("file_name"), STAMP_PATTERN, 1)
-    collected = F.when(stamp != "", F.to_timestamp(stamp, "yyyyMMddHHmmss")).cast("timestamp_ntz")
+    collected = F.try_to_timestamp(F.nullif(stamp, F.lit("")), F.lit("yyyyMMddHHmmss")).cast("timestamp_ntz")
     delay = (F.unix_timestamp("arrived_at") - F.unix_timestamp(collected)) / 3600.0
     return listed.select(
         "instance", "file_name", "section", collected.alias("collected_at"), "arrived_at",
@@ -100,6 +100,16 @@ def late_exports(spark: SparkSession, root: str, late_after_hours: float = 24.0)
     )
 
 
+def collection_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Every collection of each instance, with the sections and databases it covers."""
+    return collections.collection_timeline(ingest.classify_exports(ingest.list_exports(Fleet(spark, root).files)))
+
+
+def latest_exports(spark: SparkSession, root: str) -> DataFrame:
+    """The newest readable export of every section and database of each instance."""
+    return collections.latest_exports(Fleet(spark, root).merged.files)
+
+
 # ---------------------------------------------------------------- merge
 
 
@@ -148,11 +158,12 @@ def row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_exports(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Merge every instance's exports into ordered sections, write the section store (cells,
-    column types) as its newest run and return that run's cells read back."""
+    column types, read status of every file, sizes of files and sections) as its newest run and return that run's cells read back."""
     fleet = Fleet(spark, root)
     folder = store or stores.default_folder(spark, "sections")
-    cells = fleet.merged.cells()
-    run = stores.write_sections(cells, types.infer_types(cells), folder)
+    merged = fleet.merged
+    cells = merged.cells()
+    run = stores.write_sections(cells, types.infer_types(cells), merged.files, merged.sections, folder)
     return stores.read_cells(spark, folder, run)
 
 
@@ -169,10 +180,10 @@ def infer_types(spark: SparkSession, root: str) -> DataFrame:
 
 def read_section(spark: SparkSession, root: str, name: str = "Missing Indexes") -> DataFrame:
     """One merged section by exact name for the whole fleet, each value typed by its column."""
-    merged = Fleet(spark, root).merged
-    cells = merged.cells()
-    column_types = types.infer_types(cells.where(F.col("section") == name))
-    picked = cells.where(F.col("section") == name).join(
+    wanted = spark.range(1).select(F.lit(name).alias("section"))
+    cells = ingest.merge(Fleet(spark, root).files, wanted).cells()
+    column_types = types.infer_types(cells)
+    picked = cells.join(
         column_types.select(*SECTION_KEYS, "col_no", "type"), [*SECTION_KEYS, "col_no"]
     )
     typed = types.typed_values(picked)
@@ -305,13 +316,13 @@ def edge_spec_report(spark: SparkSession, root: str) -> DataFrame:
 
 def standard_table(spark: SparkSession, root: str, placeholder: str) -> DataFrame:
     """Cells of one standard table for every instance."""
-    cells = Fleet(spark, root).tables("standard").where(F.col("placeholder") == placeholder)
+    cells = Fleet(spark, root, placeholder=placeholder).tables("standard")
     return cells.select("instance", "row_no", "col_no", "header", "text")
 
 
 def standard_chart(spark: SparkSession, root: str, placeholder: str) -> DataFrame:
     """Slices of one standard chart for every instance."""
-    slices = Fleet(spark, root).charts("standard").where(F.col("placeholder") == placeholder)
+    slices = Fleet(spark, root, placeholder=placeholder).charts("standard")
     return slices.select("instance", "title", "slice_no", "label", "value", "share")
 
 
@@ -467,9 +478,10 @@ def tables_only_report(
 ) -> DataFrame:
     """One template filled for one instance with the ten standard tables (no charts, no date).
 
-    The tables land after every body block holding their placeholder; only the placeholder is
-    removed from the block. The filled report (cells and text) is written under ``output``.
-    Without an instance or template, the first matched template (binary order) is used.
+    The filled report is written under ``output``: the tables' cells and the template's layout, which
+    says after which block each table lands. Specs whose section is missing or that fail leave
+    their placeholder. Without an instance or template, the first matched template (binary order)
+    is used.
     """
     fleet = Fleet(spark, root)
     if instance is None or template is None:
@@ -478,19 +490,34 @@ def tables_only_report(
             template = template or first[0]["file_name"]
             instance = instance or first[0]["instance"]
     cells = fleet.tables("tables_only").where(F.col("instance") == F.lit(instance))
-    runs = fleet.runs().where(F.col("file_name") == F.lit(template))
-    placeholders = [r["placeholder"] for r in fleet.specs.where(
-        (F.col("spec_set") == "tables_only") & (F.col("kind") == "table")
-    ).select("placeholder").distinct().collect()]
-    text = runs
-    for token in sorted(placeholders):
-        text = text.withColumn("text", F.when(F.col("region") == "body", F.replace("text", F.lit(token), F.lit(""))).otherwise(F.col("text")))
+    filled = _with_table(fleet).where(F.col("instance") == F.lit(instance)).select(F.lit(template).alias("file_name"), "spec_no", "placeholder")
+    layout = templates.tables_after_blocks(fleet.runs().where(F.col("file_name") == F.lit(template)), filled)
     run = stores.new_run(output or stores.default_folder(spark, "tables_only_report"))
     cells.write.parquet(f"{run}/cells")
-    text.write.parquet(f"{run}/text")
+    layout.write.parquet(f"{run}/layout")
+    stores.finish_run(spark, run)
     return spark.read.parquet(f"{run}/cells").select("instance", "placeholder", "row_no", "col_no", "header", "text")
 
 
+def _with_table(fleet: Fleet) -> DataFrame:
+    """The 'tables_only' specs that give each instance a table, if only an empty one."""
+    return fleet.status("tables_only").where((F.col("kind") == "table") & F.col("status").isin("ok", "empty"))
+
+
+LAYOUT_SCHEMA = "block_no int, item_no int, region string, kind string, content string, file_name string"
+
+
+def tables_only_layout(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Every matched template as the tables-only report fills it: the text left in each block and
+    the tables after it, stored under the template's name."""
+    fleet = Fleet(spark, root)
+    filled = fleet.matched().join(_with_table(fleet), "instance").select("file_name", "spec_no", "placeholder")
+    runs = fleet.runs().join(fleet.matched().select("file_name"), "file_name", "left_semi")
+    folder = output or stores.default_folder(spark, "tables_only_layouts")
+    run = stores.write_report_parts({"layout": templates.tables_after_blocks(runs, filled)}, folder)
+    return stores.read_report_part(spark, folder, "layout", LAYOUT_SCHEMA, run).select("file_name", "block_no", "item_no", "region", "kind", "content")
+
+
 def tables_dated_report(spark: SparkSession, root: str, instance: str | None = None) -> DataFrame:
     """Per-placeholder status of the 'tables_dated' set for one instance; its date spec has no
     handler there and fails."""

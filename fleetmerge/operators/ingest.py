@@ -53,20 +53,24 @@ def classify_exports(exports: DataFrame) -> DataFrame:
     return exports.withColumn("section", section_name(F.col("file_name"))).where(F.col("section") != "")
 
 
-def delivered_exports(files: DataFrame) -> DataFrame:
-    """One row per classified export file, repeated deliveries once (content still raw bytes)."""
+def delivered_exports(files: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """One row per classified export file, repeated deliveries once (content still raw bytes).
+
+    ``wanted`` (``section``) keeps only exports of these sections; a file's section follows from
+    its path, so the others are dropped before anything looks at their content.
+    """
     instance, file_name, takes_part = export_parts(F.col("path"))
     picked = (
         files.select("file_id", "path", "content", "arrived_at")
         .where(takes_part)
-        .dropDuplicates(["file_id"])
-    )
-    return (
-        picked.withColumn("instance", instance)
+        .withColumn("instance", instance)
         .withColumn("file_name", file_name)
         .withColumn("section", section_name(F.col("file_name")))
         .where(F.col("section") != "")
     )
+    if wanted is not None:
+        picked = picked.join(wanted.select("section").distinct(), "section", "left_semi")
+    return picked.dropDuplicates(["file_id"])
 
 
 def parse_exports(exports: DataFrame) -> DataFrame:
@@ -127,14 +131,14 @@ def column_layout(ok_files: DataFrame) -> DataFrame:
     return firsts.withColumn("col_no", (F.row_number().over(w) - 1).cast("int")).drop("_first")
 
 
-def merge(files: DataFrame) -> "Merged":
-    """Merge every instance's exports into ordered sections (see ``Merged``)."""
-    return merge_parsed(stage(parse_exports(delivered_exports(files)), "parsed"))
+def merge(files: DataFrame, wanted: DataFrame | None = None) -> "Merged":
+    """Merge every instance's exports, or those of the ``wanted`` sections (see ``Merged``)."""
+    return Merged(parse_exports(delivered_exports(files, wanted)))
 
 
 def merge_parsed(parsed: DataFrame) -> "Merged":
-    """Merge exports that ``parse_exports`` has already parsed (one row per file)."""
-    return Merged(parsed)
+    """Merge exports that ``parse_exports`` has parsed and stored (one row per file)."""
+    return Merged(parsed, stored=True)
 
 
 class Merged:
@@ -144,25 +148,43 @@ class Merged:
     ``layout``: one row per (instance, section, col_no) with the column's name and counts.
     ``sections``: one row per (instance, section): ordered ``names``, ``n_cols``, ``n_rows``, ``n_files``.
     ``rows``: one row per merged record: ``values`` aligned to the section's ``names``, with the
-    section's ``n_cols`` and ``section_rows``; built on first use, since audits of files and
-    sections never need it.
+    section's ``n_cols`` and ``section_rows``.
     ``parsed``: the parse, one row per classified export with its ``records``.
+
+    Everything is built on first use. Audits of files and sections store no records; ask for
+    ``parsed`` or ``rows`` first where both are needed, and the exports are parsed once.
     """
 
-    def __init__(self, parsed: DataFrame):
-        self.parsed = parsed
+    def __init__(self, exports: DataFrame, stored: bool = False):
+        self._exports = exports
+        if stored:
+            self.parsed = exports
+
+    @cached_property
+    def parsed(self) -> DataFrame:
+        return stage(self._exports, "parsed")
+
+    @cached_property
+    def files(self) -> DataFrame:
         meta_cols = ["file_id", "path", "instance", "file_name", "section", "arrived_at", "status", "error", "header", "names", "n_rows"]
-        self.files = parsed.select(*meta_cols)
-        ok_files = self.files.where(F.col("status") == "ok")
-        self._ok_files = ok_files
-        layout = column_layout(ok_files)
-        per_section = ok_files.groupBy("instance", "section").agg(
-            F.sum("n_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_files")
-        )
-        names = layout.groupBy("instance", "section").agg(
+        if "parsed" in self.__dict__:
+            return self.parsed.select(*meta_cols)
+        return stage(self._exports.select(*meta_cols), "files")
+
+    @cached_property
+    def _ok_files(self) -> DataFrame:
+        return self.files.where(F.col("status") == "ok")
+
+    @cached_property
+    def _sizes(self) -> DataFrame:
+        return self._ok_files.groupBy("instance", "section").agg(F.sum("n_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_files"))
+
+    @cached_property
+    def sections(self) -> DataFrame:
+        names = column_layout(self._ok_files).groupBy("instance", "section").agg(
             F.transform(F.array_sort(F.collect_list(F.struct("col_no", "column_name"))), lambda s: s["column_name"]).alias("names")
         )
-        self.sections = per_section.join(names, ["instance", "section"], "left").select(
+        return self._sizes.join(names, ["instance", "section"], "left").select(
             "instance",
             "section",
             F.coalesce("names", F.array().cast("array<string>")).alias("names"),
@@ -170,8 +192,11 @@ class Merged:
             "n_rows",
             "n_files",
         )
-        self.layout = layout.join(
-            per_section.select("instance", "section", F.col("n_rows").alias("_section_rows")), ["instance", "section"]
+
+    @cached_property
+    def layout(self) -> DataFrame:
+        return column_layout(self._ok_files).join(
+            self._sizes.select("instance", "section", F.col("n_rows").alias("_section_rows")), ["instance", "section"]
         ).select(
             "instance", "section", "col_no", "column_name", "n_files",
             (F.col("_section_rows") - F.col("_rows_with")).alias("missing_rows"),
@@ -179,6 +204,7 @@ class Merged:
 
     @cached_property
     def rows(self) -> DataFrame:
+        parsed = self.parsed
         offsets = running_offsets(
             self._ok_files.select("file_id", "instance", "section", "file_name", "names", "n_rows"),
             ["instance", "section"], ["file_name"], "n_rows", "row_offset",
@@ -196,7 +222,7 @@ class Merged:
             "n_cols",
             "section_rows",
         )
-        data = self.parsed.where(F.col("status") == "ok").select("file_id", "instance", "section", "file_name", "records")
+        data = parsed.where(F.col("status") == "ok").select("file_id", "instance", "section", "file_name", "records")
         rows = (
             data.join(file_info, "file_id")
             .select(

@@ -29,10 +29,6 @@ from pyspark.sql import functions as F
 from ..session import stage
 
 
-# Largest group ``running_offsets`` sorts inside one task; larger groups take the two-level path.
-MAX_WINDOW_ROWS = 1_000_000
-
-
 def running_offsets(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -43,26 +39,13 @@ def running_offsets(
 ) -> DataFrame:
     """Add ``out_col``: the sum of ``size`` over earlier rows of the same group (exclusive).
 
-    ``order_cols`` must order the rows of a group totally. The largest group is counted first
-    (one small aggregate): groups up to ``MAX_WINDOW_ROWS`` rows use one window per group, larger
-    ones the two-level prefix sum over range slices. Passing ``slices`` forces the two-level path.
+    ``order_cols`` must order the rows of a group totally. Groups are always split over range
+    slices (by default as many as the session has shuffle partitions), however large they are.
     """
     size_col = F.col(size) if isinstance(size, str) else size
-    spark = df.sparkSession
-    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = df.withColumn("_size", size_col.cast("long"))
-    largest = 0 if slices else keyed.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
-    staged = None
-    if slices or largest > MAX_WINDOW_ROWS:
-        ranged = keyed.repartitionByRange(n, *group_cols, *order_cols).withColumn("_slice", F.spark_partition_id())
-        staged = stage(ranged, "slices")
-        if staged is ranged:
-            staged = None
-    if staged is None:
-        # Every group is small enough to sort inside one task (or there is no staging folder).
-        w = Window.partitionBy(*group_cols).orderBy(*order_cols)
-        out = keyed.withColumn(out_col, F.coalesce(F.sum("_size").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        return out.drop("_size")
+    staged = stage(keyed.repartitionByRange(n, *group_cols, *order_cols).withColumn("_slice", F.spark_partition_id()), "slices")
     w_local = Window.partitionBy("_slice", *group_cols).orderBy(*order_cols)
     local = staged.withColumn(
         "_local", F.coalesce(F.sum("_size").over(w_local.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

@@ -160,3 +160,30 @@ def resolved_text(stamped_runs: DataFrame, bindings: DataFrame) -> DataFrame:
         )
     )
     return untouched.unionByName(charted)
+
+
+def tables_after_blocks(runs: DataFrame, specs: DataFrame) -> DataFrame:
+    """A template laid out with its tables: ``file_name, block_no, item_no, region, kind, content``.
+
+    ``specs`` (``file_name``, ``spec_no``, ``placeholder``) are those that have a table. In spec
+    order, each takes its placeholder out of every body block whose text has it, even across runs,
+    and puts its table right after the block. Item 0 is the text left in a block; the tables after
+    it follow as items 1, 2, ... with their placeholders as content. Other blocks stay as they are.
+    """
+    blocks = runs.groupBy("file_name", "block_no").agg(F.array_sort(F.collect_list(F.struct("run_no", "text", "region"))).alias("_runs")).select(
+        "file_name", "block_no", F.col("_runs")[0]["region"].alias("region"), F.array_join(F.col("_runs.text"), "").alias("text")
+    )
+    wanted = specs.groupBy("file_name").agg(F.array_sort(F.collect_set(F.struct("spec_no", "placeholder"))).alias("_specs"))
+    start = F.struct(F.col("text").alias("text"), F.array().cast("array<string>").alias("tables"))
+
+    def place(done: Column, spec: Column) -> Column:
+        token = spec["placeholder"]
+        left = F.struct(F.replace(done["text"], token, F.lit("")).alias("text"), F.concat(F.array(token), done["tables"]).alias("tables"))
+        return F.when(F.contains(done["text"], token), left).otherwise(done)
+
+    filled = F.when((F.col("region") == "body") & F.col("_specs").isNotNull(), F.aggregate("_specs", start, place)).otherwise(start)
+    laid = blocks.join(wanted, "file_name", "left").withColumn("_filled", filled)
+    items = F.concat(F.array(F.col("_filled.text")), F.col("_filled.tables"))
+    return laid.select("file_name", "block_no", "region", F.posexplode(items).alias("item_no", "content")).select(
+        "file_name", "block_no", "item_no", "region", F.when(F.col("item_no") == 0, "text").otherwise("table").alias("kind"), "content"
+    )

@@ -2,7 +2,7 @@
 
 A column's type is decided over its non-null values in the whole merged section: ``bigint`` when
 every value is an optional sign and decimal digits that fit 64 bits, else ``double`` when every
-value is a decimal or exponent number, else ``boolean`` when every value is a true/false word,
+value is a decimal or exponent number and no integer is too long for 64 bits, else ``boolean`` when every value is a true/false word,
 else ``string`` (also for a column without values). Values are stored as text, so typing
 never loses a digit; the inference is one grouped aggregate with map-side partial results.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from .charts import NUMBER_PATTERN
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Spellings read as booleans.
 BOOLEAN_WORDS = ["True", "TRUE", "true", "False", "FALSE", "false"]
 
@@ -26,16 +26,18 @@ def _all(pred: Column) -> Column:
 def infer_types(cells: DataFrame) -> DataFrame:
     """``instance, section, col_no, column_name, type`` for every merged column."""
     v = F.col("value")
+    integer, fits = v.rlike(INTEGER_PATTERN), v.try_cast("long").isNotNull()
     agg = cells.groupBy("instance", "section", "col_no", "column_name").agg(
         F.count(v).alias("_n"),
-        _all(v.rlike(INTEGER_PATTERN) & v.try_cast("long").isNotNull()).alias("_int"),
+        _all(integer & fits).alias("_int"),
+        F.coalesce(F.bool_or(integer & ~fits), F.lit(False)).alias("_too_long"),
         _all(v.rlike(NUMBER_PATTERN)).alias("_num"),
         _all(v.isin(BOOLEAN_WORDS)).alias("_bool"),
     )
     kind = (
         F.when(F.col("_n") == 0, F.lit("string"))
         .when(F.col("_int"), F.lit("bigint"))
-        .when(F.col("_num"), F.lit("double"))
+        .when(F.col("_num") & ~F.col("_too_long"), F.lit("double"))
         .when(F.col("_bool"), F.lit("boolean"))
         .otherwise(F.lit("string"))
     )

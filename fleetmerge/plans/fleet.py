@@ -21,14 +21,17 @@ from . import report
 class Fleet:
     """Input tables of one folder plus the merge and report results derived from them."""
 
-    def __init__(self, spark: SparkSession, root: str, files: DataFrame | None = None, reuse: bool = False):
-        """``reuse``: stage report tables, charts and statuses on first use, for jobs that read
+    def __init__(self, spark: SparkSession, root: str, files: DataFrame | None = None, reuse: bool = False, placeholder: str | None = None):
+        """``placeholder``: take only the specs of this one, so only its section is merged.
+        ``reuse``: stage report tables, charts and statuses on first use, for jobs that read
         them in several outputs (each output would otherwise recompute them)."""
         self.spark = spark
         self.root = root
         self._files = files
         self._reuse = reuse
+        self._placeholder = placeholder
         self._memo: dict[tuple[str, str], DataFrame] = {}
+        self._merges: dict[str, Merged] = {}
 
     def _kept(self, kind: str, spec_set: str, build) -> DataFrame:
         if not self._reuse:
@@ -44,7 +47,8 @@ class Fleet:
 
     @cached_property
     def specs(self) -> DataFrame:
-        return report.local_specs(tables.report_specs(self.spark, self.root))
+        specs = tables.report_specs(self.spark, self.root)
+        return specs if self._placeholder is None else specs.where(F.col("placeholder") == self._placeholder)
 
     @cached_property
     def template_files(self) -> DataFrame:
@@ -70,15 +74,21 @@ class Fleet:
     def runs(self) -> DataFrame:
         return templates.template_runs_of(self.catalog, self.template_runs)
 
+    def reported(self, name: str) -> Merged:
+        """The merge of just the sections that the specs of a set name."""
+        if name not in self._merges:
+            self._merges[name] = ingest.merge(self.files, report.spec_set(self.specs, name).where("section is not null"))
+        return self._merges[name]
+
     def tables(self, spec_set: str = "standard") -> DataFrame:
-        return self._kept("tables", spec_set, lambda: report.report_tables(self.merged, self.specs, spec_set))
+        return self._kept("tables", spec_set, lambda: report.report_tables(self.reported(spec_set), self.specs, spec_set))
 
     def charts(self, spec_set: str = "standard") -> DataFrame:
-        return self._kept("charts", spec_set, lambda: report.chart_series(self.merged, self.specs, spec_set))
+        return self._kept("charts", spec_set, lambda: report.chart_series(self.reported(spec_set), self.specs, spec_set))
 
     def status(self, spec_set: str = "standard") -> DataFrame:
         return self._kept(
-            "status", spec_set, lambda: report.resolve_specs(self.merged, self.specs, spec_set, self.charts(spec_set))
+            "status", spec_set, lambda: report.resolve_specs(self.merged, self.specs, self.charts(spec_set), spec_set)
         )
 
     def matched(self) -> DataFrame:

@@ -2,8 +2,7 @@
 
 A spec set is a small table (``report_specs``): one row per placeholder with its kind (table,
 chart or date), section, positions, caps and chart settings. Specs are joined to the merged rows
-by section name; the spec table is broadcast only after its row count has been checked, so the
-join never ships an unbounded table to every task. Positions and caps apply to each instance's
+by section name, and Spark chooses how by the size of the set. Positions and caps apply to each instance's
 own section layout, because they are read from that instance's ``names`` and ``n_rows``.
 """
 
@@ -16,56 +15,17 @@ from ..operators import shape
 from ..operators.charts import chart_points, points_in_range, slices_with_shares
 from ..operators.ingest import Merged
 
-# Largest spec table that is broadcast to every task; larger ones are joined by shuffle.
-MAX_BROADCAST_SPECS = 10_000
-
 TABLE_KEYS = ["instance", "placeholder"]
 
 
-def local_specs(specs: DataFrame) -> DataFrame:
-    """The spec table, checked to be small and held in the plan as local rows, so every later
-    join broadcasts it without another scan or size check."""
-    rows = specs.limit(MAX_BROADCAST_SPECS + 1).collect()
-    if len(rows) > MAX_BROADCAST_SPECS:
-        raise ValueError(f"the spec table holds more than {MAX_BROADCAST_SPECS} rows")
-    first = {}
-    for r in rows:
-        first.setdefault((r["spec_set"], r["spec_no"]), r)
-    return specs.sparkSession.createDataFrame(list(first.values()), specs.schema)
-
-
 def spec_set(specs: DataFrame, name: str) -> DataFrame:
     """The specs of one set, one row per spec (repeated deliveries of a spec row collapse)."""
-    chosen = specs.where(F.col("spec_set") == name)
-    return chosen if specs.isLocal() else chosen.dropDuplicates(["spec_set", "spec_no"])
-
-
-def small(specs: DataFrame) -> DataFrame:
-    """Broadcast hint for a spec table whose size has been checked (local rows were checked by
-    ``local_specs``)."""
-    if specs.isLocal() or specs.limit(MAX_BROADCAST_SPECS + 1).count() <= MAX_BROADCAST_SPECS:
-        return F.broadcast(specs)
-    return specs
-
-
-def for_each_spec(keys: DataFrame, specs: DataFrame) -> DataFrame:
-    """Pair every row of ``keys`` with every spec of a checked, bounded spec table.
-
-    The specs travel inside the plan as a literal array, so each task expands its own rows and
-    nothing is shuffled.
-    """
-    if specs.limit(MAX_BROADCAST_SPECS + 1).count() > MAX_BROADCAST_SPECS:
-        raise ValueError(f"a spec set holds more than {MAX_BROADCAST_SPECS} specs")
-    encoded = specs.toJSON().collect()
-    as_text = F.array(*[F.lit(j) for j in encoded]).cast("array<string>") if encoded else F.array().cast("array<string>")
-    return keys.select("*", F.explode(as_text).alias("_spec")).select(
-        *keys.columns, F.from_json("_spec", specs.schema).alias("_s")
-    ).select(*keys.columns, "_s.*")
+    return specs.where(F.col("spec_set") == name).dropDuplicates(["spec_set", "spec_no"])
 
 
 def _spec_rows(merged: Merged, specs: DataFrame) -> DataFrame:
     """Merged rows of every (instance, spec) whose section exists, with the section's size."""
-    return merged.rows.join(small(specs), "section")
+    return merged.rows.join(specs, "section")
 
 
 def report_tables(merged: Merged, specs: DataFrame, name: str = "standard") -> DataFrame:
@@ -111,31 +71,30 @@ def chart_series(merged: Merged, specs: DataFrame, name: str = "standard") -> Da
     )
 
 
-def resolve_specs(merged: Merged, specs: DataFrame, name: str = "standard", slices: DataFrame | None = None) -> DataFrame:
+def resolve_specs(merged: Merged, specs: DataFrame, slices: DataFrame, name: str = "standard") -> DataFrame:
     """Status of every (instance, spec) of a set:
     ``instance, spec_no, placeholder, kind, status, n_rows, section_rows``.
 
     ``date`` for date specs, ``missing`` when the section does not exist for the instance,
     ``failed`` for a table position below the first column or a chart position outside the
-    section, ``empty`` when the result has no row, else ``ok`` with the row or slice count.
+    section, ``empty`` when the result has no row or no column, else ``ok`` with the row or slice
+    count. Only the sizes of ``merged``'s sections are read; ``slices`` are the set's charts.
     """
     chosen = spec_set(specs, name)
     instances = merged.sections.select("instance").distinct()
-    pairs = for_each_spec(instances, chosen)
+    pairs = instances.crossJoin(chosen)  # one status for each of them is what is asked for
     with_section = pairs.join(
         merged.sections.select("instance", "section", "n_cols", F.col("n_rows").alias("section_rows")),
         ["instance", "section"],
         "left",
     )
-    if slices is None:
-        slices = chart_series(merged, specs, name)
     slice_counts = slices.groupBy("instance", "placeholder").agg(F.count(F.lit(1)).alias("_slices"))
     cols = F.col("n_cols")
     n = F.col("section_rows")
     table_rows = F.when(
         F.coalesce(F.col("transpose"), F.lit(False)),
         F.when(n > 0, shape.head_kept_count(F.greatest(F.size(shape.resolve_positions(F.col("columns"), cols)) - 1, F.lit(0)).cast("long"), F.col("max_rows"))).otherwise(F.lit(0)),
-    ).otherwise(shape.head_kept_count(n, F.col("max_rows")))
+    ).otherwise(F.when(F.size(shape.resolve_positions(F.col("columns"), cols)) > 0, shape.head_kept_count(n, F.col("max_rows"))).otherwise(F.lit(0)))
     table_fail = shape.positions_fail(F.col("columns"), cols)
     chart_fail = ~points_in_range(F.col("label_col"), F.col("value_col"), cols)
     out = with_section.join(slice_counts, ["instance", "placeholder"], "left").withColumn(

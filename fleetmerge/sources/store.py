@@ -39,14 +39,13 @@ COLUMNS_SCHEMA = T.StructType(
         T.StructField("section", T.StringType()),
     ]
 )
+COMPLETE = "_COMPLETE"
 CELL_COLUMNS = ["instance", "section", "row_no", "col_no", "column_name", "file_name", "value"]
 
 
 def default_folder(spark: SparkSession, name: str) -> str:
     """``<checkpoint dir>/fleetmerge/<name>``: the shared folder used when no path is given."""
     base = checkpoint_dir(spark)
-    if not base:
-        raise ValueError(f"no output folder given for {name} and the session names no spark.checkpoint.dir")
     return f"{base.rstrip('/')}/fleetmerge/{name}"
 
 
@@ -56,19 +55,33 @@ def new_run(store: str) -> str:
     return f"{store.rstrip('/')}/run={stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def _path(spark: SparkSession, name: str):
+    """A Hadoop path and the file system it is in."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def finish_run(spark: SparkSession, run: str) -> None:
+    """Mark a run as complete; until then no reader takes it."""
+    path, fs = _path(spark, f"{run}/{COMPLETE}")
+    fs.create(path, True).close()
+
+
 def latest_run(spark: SparkSession, store: str) -> str:
-    """The newest run folder of ``store`` (a listing of the store's own run folders)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(store)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    runs = sorted(st.getPath().getName() for st in fs.listStatus(path) if st.getPath().getName().startswith("run="))
+    """The newest complete run of ``store``; runs that failed or are still being written are passed over."""
+    path, fs = _path(spark, store)
+    found = [status.getPath() for status in fs.listStatus(path)] if fs.exists(path) else []
+    runs = sorted(run.getName() for run in found if run.getName().startswith("run=") and fs.exists(_path(spark, f"{run}/{COMPLETE}")[0]))
     if not runs:
-        raise FileNotFoundError(f"no run in {store}")
+        raise FileNotFoundError(f"no complete run in {store}")
     return f"{store.rstrip('/')}/{runs[-1]}"
 
 
-def write_sections(cells: DataFrame, column_types: DataFrame, store: str) -> str:
-    """Write merged cells and their column types, partitioned by section, replacing the folder.
+def write_sections(cells: DataFrame, column_types: DataFrame, files: DataFrame, sections: DataFrame, store: str) -> str:
+    """Write merged cells and their column types, partitioned by section, as a new run.
+
+    Beside them go ``files`` (each export's status, the reason if it was left out, its header and
+    rows) and ``sections`` (files, rows and columns of each merged section).
 
     Range partitioning on (section, instance, row_no) keeps each task's output to a few section
     folders of sorted rows while a very large section is still split over many tasks. Returns
@@ -90,6 +103,9 @@ def write_sections(cells: DataFrame, column_types: DataFrame, store: str) -> str
         .partitionBy("section")
         .parquet(f"{run}/columns")
     )
+    files.select("instance", "section", "file_name", "status", "error", "header", "n_rows").write.parquet(f"{run}/files")
+    sections.select("instance", "section", "n_files", "n_rows", "n_cols").write.parquet(f"{run}/sections")
+    finish_run(cells.sparkSession, run)
     return run
 
 
@@ -106,12 +122,13 @@ def read_columns(spark: SparkSession, store: str, run: str | None = None) -> Dat
 
 def write_report_parts(parts: dict[str, DataFrame], folder: str) -> str:
     """Write each part of the finished reports (cells, slices, text, status) partitioned by
-    template file name, as a new run of ``folder``; returns the run folder. One template's
-    report is bounded (capped tables, capped charts, its own text), so hashing on the template
-    name gives even tasks and one file per template."""
+    template file name, as a new run of ``folder``; returns the run folder. A template's rows are
+    range-partitioned by all other columns too, so an uncapped table is split over several tasks."""
     run = new_run(folder)
     for name, df in parts.items():
-        df.repartition("file_name").write.mode("errorifexists").partitionBy("file_name").parquet(f"{run}/{name}")
+        df.repartitionByRange("file_name", *(c for c in df.columns if c != "file_name")).write.mode("errorifexists").partitionBy("file_name").parquet(f"{run}/{name}")
+        finished = df.sparkSession
+    finish_run(finished, run)
     return run
 
 

@@ -47,7 +47,7 @@ def read_landing_folder(spark: SparkSession, landing: str) -> DataFrame:
     root = landing.rstrip("/")
     raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
     prefix_len = F.length(F.regexp_extract(F.col("path"), r"^(.*?" + _escape(root.split("://")[-1]) + "/)", 1))
-    rel = F.substring(F.col("path"), prefix_len + 1, 1 << 20)
+    rel = F.substr("path", prefix_len + 1)
     return raw.select(
         F.xxhash64(rel).alias("file_id"),
         rel.alias("path"),

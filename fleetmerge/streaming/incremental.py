@@ -40,9 +40,10 @@ def report_store(state: str) -> str:
     return f"{state}/report_cells"
 
 
-def _write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+def _write_partitions(df: DataFrame, path: str, partition_cols: list[str], spread_by: list[str]) -> None:
+    """Overwrite the partitions that ``df`` has; ``spread_by`` splits a large one over several tasks."""
     (
-        df.repartitionByRange(*partition_cols)
+        df.repartitionByRange(*partition_cols, *spread_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
@@ -63,22 +64,21 @@ def process_batch(batch: DataFrame, batch_id: int, state: str, specs: DataFrame
     """
     spark = batch.sparkSession
     parsed_new = ingest.parse_exports(ingest.delivered_exports(batch)).withColumn("batch", F.lit(batch_id))
-    _write_partitions(parsed_new, _parsed_store(state), ["section", "batch"])
+    _write_partitions(parsed_new, _parsed_store(state), ["section", "batch"], ["file_id"])
     stored = _read_parsed(spark, state, parsed_new.schema)
     touched = stored.where(F.col("batch") == batch_id).select(*SECTION_KEYS).distinct()
-    touched_sections = [r["section"] for r in touched.select("section").distinct().collect()]
     # A file's section comes from its path, so filtering on the section partition before
     # de-duplicating by file_id reads only the touched section folders.
-    relevant = stored.where(F.col("section").isin(touched_sections))
+    relevant = stored.join(touched.select("section").distinct(), "section", "left_semi")
     sections = relevant.join(touched, SECTION_KEYS, "left_semi").dropDuplicates(["file_id"]).drop("batch")
     merged = ingest.merge_parsed(sections)
-    _write_partitions(merged.cells(), cells_store(state), ["instance", "section"])
+    _write_partitions(merged.cells(), cells_store(state), ["instance", "section"], ["row_no"])
 
     if specs is not None:
         instances = touched.select("instance").distinct()
         whole = ingest.merge_parsed(stored.join(instances, "instance", "left_semi").dropDuplicates(["file_id"]).drop("batch"))
         cells = report.report_tables(whole, specs, spec_set)
-        _write_partitions(cells, report_store(state), ["instance"])
+        _write_partitions(cells, report_store(state), ["instance"], ["placeholder", "row_no"])
 
 
 def start(

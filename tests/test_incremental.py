@@ -19,7 +19,7 @@ def _set(df):
 def test_batches_replay_and_late_files(spark, tmp_path):
     folder = data_dir("odd")
     files = tables.export_files(spark, folder)
-    specs = report.local_specs(tables.report_specs(spark, folder))
+    specs = tables.report_specs(spark, folder)
     ordered = files.withColumn("_rank", F.percent_rank().over(Window.orderBy("arrived_at", "file_id")))
     batches = [
         ordered.where(F.col("_rank") < 0.3).drop("_rank"),

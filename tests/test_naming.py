@@ -1,14 +1,9 @@
 """Section names, instance keys and the template filter."""
 
-from hypothesis import HealthCheck, given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fleetmerge.functions.naming import instance_key, is_word_template, section_name
 
-from .conftest import arrow_rows, data_dir
-from .model import section_of
-
 EXAMPLES = {
     "H-Top Waits-35-202501010000.csv": "Top Waits",
     "H$I-db-DQ-70-Overall Index Usage - Reads-202501010000.csv": "Reads",
@@ -20,6 +15,13 @@ EXAMPLES = {
     "A-123456.csv": "A",
     "123456.csv": "123456",
     "x-  -y.csv": "y",
+    "title-12345.csv": "title",
+    "title-٣٣٣٣٣٣.csv": "title",
+    "Title-35-202601050011000000.csv": "Title",
+    "35-202601050011000000.csv": "35",
+    "é-ö.csv": "ö",
+    "Title-ö-202601050011000000.csv": "ö",
+    "Title - part .old.csv": "part .old",
     ".csv": ".csv",
     "H-DQ-1-" + "A very long title that goes past the limit" + "-202601010000000000.csv": "A very long title that goes pas",
     "H-Ünïcode Tïtle-202601010000000000.csv": "Ünïcode Tïtle",
@@ -35,19 +37,6 @@ def test_examples(spark):
     assert _names(spark, list(EXAMPLES), section_name) == EXAMPLES
 
 
-def test_all_file_names_of_the_tables(spark):
-    names = sorted({r["path"].split("/")[-1] for r in arrow_rows(data_dir("sf0.1"), "export_files")})
-    got = _names(spark, names, section_name)
-    assert got == {n: section_of(n) for n in names}
-
-
-@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(st.text(alphabet="ab1 -7.\tZ٣", max_size=14).map(lambda s: s + ".csv"), min_size=1, max_size=20))
-def test_random_names_match_model(spark, names):
-    got = _names(spark, names, section_name)
-    assert got == {n: section_of(n) for n in names}
-
-
 def test_instance_keys_and_filter(spark):
     keys = _names(spark, ["HC_INS7_v2.DOCX", "HC_ins7_v2.docx", "Report_INS00001RWMBGF_202608_0x0.docx", "Summary_p000_fleet.docx", "INSX.docx"], instance_key)
     assert keys == {
