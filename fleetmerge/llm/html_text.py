@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmerge.llm.batches import map_batches
+from fleetmerge.llm.batches import for_join, map_batches
 from fleetmerge.session import stage
 from fleetmerge.sources.tables import read_table
 
@@ -175,11 +175,11 @@ def extract_text(pages: DataFrame) -> DataFrame:
     counted = places.groupBy("host", "subtree").agg(F.sum("n").alias("n"), F.count("*").alias("surroundings")).where(F.col("n") >= LEAST_PAGES)
     hosts = parsed.groupBy("host").agg(F.count("*").alias("pages"))
     template = counted.join(hosts, "host").where((F.col("n") >= LEAST_SHARE * F.col("pages")) & (F.col("surroundings") >= LEAST_SURROUNDINGS * F.col("n"))).select("host", "subtree")
-    removed = seen.join(template, ["host", "subtree"]).groupBy("row").agg(F.collect_set(F.col("subtree").cast("string")).alias("removed"))
+    removed = seen.join(for_join(template, "templates"), ["host", "subtree"]).groupBy("row").agg(F.collect_set(F.col("subtree").cast("string")).alias("removed"))
 
     pairs = F.arrays_zip("texts", "owners")
     kept = F.when(F.col("removed").isNull(), F.col("texts")).otherwise(F.transform(F.filter(pairs, lambda b: ~F.arrays_overlap(F.split(b["owners"], " "), F.col("removed"))), lambda b: b["texts"]))
-    text = parsed.join(removed, "row", "left").select("page_id", "url", F.array_join(kept, "\n\n").alias("text"))
+    text = parsed.join(for_join(removed, "removed"), "row", "left").select("page_id", "url", F.array_join(kept, "\n\n").alias("text"))
     return text.withColumn("n_chars", F.length("text").cast("bigint"))
 
 

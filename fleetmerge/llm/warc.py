@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetmerge.llm.batches import for_join
 from fleetmerge.session import new_stage_folder, stage
 from fleetmerge.sources.tables import read_table
 
@@ -47,7 +48,7 @@ def mark_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     digests = known.select("page_id", payload_digest(F.col("payload")).alias("digest"), F.octet_length("payload").alias("size"))
     firsts = digests.where(F.col("size") >= least_bytes).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
     copies = digests.where(F.col("size") >= least_bytes).join(firsts.select("digest", "first"), "digest").where("page_id != first").select("page_id", F.col("first").alias("refers_to"))
-    return known.withColumn("digest", payload_digest(F.col("payload"))).join(copies.distinct(), "page_id", "left")
+    return known.withColumn("digest", payload_digest(F.col("payload"))).join(for_join(copies.distinct(), "revisits"), "page_id", "left")
 
 
 def write_archives(pages: DataFrame, folder: str, captured_at: Column | None = None) -> str:
