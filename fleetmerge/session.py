@@ -63,7 +63,7 @@ def stage(df: DataFrame, name: str, partition_by: list[str] | None = None, clust
     spark = df.sparkSession
     folder = new_stage_folder(spark, name)
     out = df.repartitionByRange(*cluster_by) if cluster_by else df
-    writer = out.write.mode("errorifexists")
+    writer = out.write.mode("errorifexists").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(folder)
