@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .functions.naming import section_name
-from .operators import charts, collections, ingest, shape, templates, types
+from .operators import charts, collections, health, ingest, shape, templates, types
 from .plans.fleet import Fleet
 from .sources import store as stores
 
@@ -110,6 +110,48 @@ def latest_exports(spark: SparkSession, root: str) -> DataFrame:
     return collections.latest_exports(Fleet(spark, root).merged.files)
 
 
+# ---------------------------------------------------------------- fleet health
+
+
+def _readable(fleet: Fleet, *sections: str) -> DataFrame:
+    """The readable exports of some sections with their records; the others are never parsed."""
+    wanted = fleet.spark.range(1).select(F.explode(F.array(*map(F.lit, sections))).alias("section"))
+    return ingest.merge(fleet.files, wanted).parsed.where(F.col("status") == "ok")
+
+
+def backup_audit(spark: SparkSession, root: str) -> DataFrame:
+    """When every database last had a full and a log backup, and how old these were."""
+    fleet = Fleet(spark, root)
+    return health.backup_audit(fleet.merged.files, _readable(fleet, health.BACKUPS, health.RECENT_BACKUPS))
+
+
+def volume_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """When each disk volume runs full, from its free space over all collections."""
+    return health.volume_forecast(_readable(Fleet(spark, root), health.VOLUMES))
+
+
+def cpu_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly CPU history of each instance, joined from the samples of all collections."""
+    return health.cpu_by_hour(_readable(Fleet(spark, root), health.CPU_HISTORY))
+
+
+def best_missing_indexes(spark: SparkSession, root: str, top: int = 50) -> DataFrame:
+    """The index suggestions with the greatest advantage on each instance."""
+    return health.best_missing_indexes(_readable(Fleet(spark, root), health.MISSING_INDEXES), top)
+
+
+def collection_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Records added to and removed from every export since the collection before."""
+    return health.collection_changes(Fleet(spark, root).merged.parsed.where(F.col("status") == "ok"))
+
+
+def fleet_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """The current health of every instance in one row."""
+    fleet = Fleet(spark, root)
+    sections = (health.HARDWARE, health.DATABASES, health.VOLUMES, health.CPU_HISTORY, health.WAITS, health.BACKUPS, health.RECENT_BACKUPS)
+    return health.fleet_scorecard(fleet.merged.files, _readable(fleet, *sections))
+
+
 # ---------------------------------------------------------------- merge
 
 
