@@ -1,7 +1,8 @@
 """Benchmark decontamination: find passages of test items in a corpus with a positional index.
 
-The corpus is indexed by document: every Arrow batch is one shard of the index, which stores, for
-each word that test items use, the sorted positions where it occurs. A phrase is found in a shard
+The corpus is indexed by document: every Arrow batch is one shard of the index, which has, for each
+word that test items use, the sorted positions where it occurs. The postings are stored in the
+shared folder and searched there; a filter searches each shard as it is made. A phrase is found in a shard
 by taking the positions of its rarest word there, moved back by the word's offset, and keeping
 those that the other words' positions confirm, from rare to frequent. Shards need no shuffle and
 no common state, so they follow the corpus whatever its size and however often a passage occurs.
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmerge.llm.batches import map_batches
+from fleetmerge.session import stage
 from fleetmerge.sources.tables import read_table
 
 WINDOW = 10
@@ -53,23 +55,31 @@ class Phrases:
 
 
 class Shard:
-    """The positional index of some texts for one vocabulary."""
+    """The positional index of some texts: for each term of a vocabulary, where it occurs.
 
-    def __init__(self, texts: list[str | None], numbers: dict[bytes, int], slack: int):
-        parts, self.starts, self.sizes, at = [], [], [], 0
-        gap = np.zeros(slack + 1, dtype=np.int32)  # no phrase goes on from one text to the next
+    ``sizes`` has each text's words, ``frequency`` each term's, ``positions`` all terms' sorted
+    positions one after the other. ``gap`` unused positions follow each text, so that no phrase
+    goes on from one text to the next.
+    """
+
+    def __init__(self, sizes: np.ndarray, frequency: np.ndarray, positions: np.ndarray, gap: int):
+        self.sizes, self.frequency, self.positions = sizes, frequency, positions
+        ends = np.cumsum(sizes + gap)
+        self.starts = ends - sizes - gap
+        self.length = int(ends[-1])
+        self.ends = np.cumsum(frequency)
+
+    @classmethod
+    def of(cls, texts: list[str | None], numbers: dict[bytes, int], gap: int) -> Shard:
+        parts, sizes, between = [], [], np.zeros(gap, dtype=np.int32)
         for text in texts:
             found = words(text)
-            parts += [np.fromiter(map(numbers.get, found, repeat(0)), np.int32, len(found)), gap]
-            self.starts.append(at)
-            self.sizes.append(len(found))
-            at += len(found) + len(gap)
+            parts += [np.fromiter(map(numbers.get, found, repeat(0)), np.int32, len(found)), between]
+            sizes.append(len(found))
         terms = np.concatenate(parts)
         known = np.flatnonzero(terms)
-        self.length = at
-        self.positions = known[np.argsort(terms[known], kind="stable")]
-        self.frequency = np.bincount(terms[known], minlength=len(numbers) + 1)
-        self.ends = np.cumsum(self.frequency)
+        positions = known[np.argsort(terms[known], kind="stable")]
+        return cls(np.array(sizes), np.bincount(terms[known], minlength=len(numbers) + 1), positions, gap)
 
     def postings(self, term: int) -> np.ndarray:
         return self.positions[self.ends[term] - self.frequency[term] : self.ends[term]]
@@ -99,12 +109,10 @@ def load_phrases(items: DataFrame, window: int = WINDOW) -> Broadcast[Phrases]:
     return items.sparkSession.sparkContext.broadcast(Phrases([(row["item_id"], row["text"]) for row in listed.toLocalIterator()], window))
 
 
-def search(texts: list[str | None], queries: Phrases, slack: int) -> dict[str, list]:
-    """Per text: words, words inside passages, items with exact and with near passages."""
-    shard = Shard(texts, queries.numbers, slack)
+def search(shard: Shard, queries: Phrases, slack: int) -> dict[str, list]:
+    """Per text: words inside passages, items with exact and with near passages."""
     covered = np.zeros(shard.length + 1, dtype=np.int64)
-    exact, near = [set() for _ in texts], [set() for _ in texts]
-    starts = np.array(shard.starts)
+    exact, near = [set() for _ in shard.sizes], [set() for _ in shard.sizes]
     for size, phrases in queries.phrases.items():
         for number in np.flatnonzero(shard.frequency[phrases].min(axis=1)):
             owners = queries.owners[size][number]
@@ -113,10 +121,21 @@ def search(texts: list[str | None], queries: Phrases, slack: int) -> dict[str, l
             np.add.at(covered, found + size, -1)
             close = shard.find(phrases[number], slack) if slack else found
             for places, holders in ((found, exact), (close, near)):
-                for index in set((np.searchsorted(starts, places, side="right") - 1).tolist()):
+                for index in set((np.searchsorted(shard.starts, places, side="right") - 1).tolist()):
                     holders[index] |= owners
     hit = np.concatenate([[0], np.cumsum(np.cumsum(covered[:-1]) > 0)])
-    return {"n_words": shard.sizes, "n_hit": [int(hit[start + size] - hit[start]) for start, size in zip(shard.starts, shard.sizes)], "exact": exact, "near": near}
+    return {"n_hit": (hit[shard.starts + shard.sizes] - hit[shard.starts]).tolist(), "exact": exact, "near": near}
+
+
+def positional_index(docs: DataFrame, shared: Broadcast[Phrases], gap: int) -> DataFrame:
+    """The stored index of ``docs``: one row per shard, with its documents and postings."""
+
+    def index(batch: pa.RecordBatch) -> dict[str, list]:
+        shard = Shard.of(batch.column(1).to_pylist(), shared.value.numbers, gap)
+        return {"doc_ids": [batch.column(0).to_pylist()], "sizes": [shard.sizes], "frequency": [shard.frequency], "positions": [shard.positions]}
+
+    columns = ("doc_ids", "sizes", "frequency", "positions")
+    return stage(map_batches(docs.select(F.col("doc_id").cast("bigint"), "text"), index, dict.fromkeys(columns, pa.list_(pa.int64()))), "postings")
 
 
 def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, slack: int = 2) -> DataFrame:
@@ -131,26 +150,28 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, slack
     shared = load_phrases(items, window)
 
     def report(batch: pa.RecordBatch) -> dict[str, list]:
-        found = search(batch.column(1).to_pylist(), shared.value, slack)
-        listed = [",".join(sorted(items)) for items in found["exact"]]
-        return {
-            "doc_id": batch.column(0),
-            "n_words": found["n_words"],
-            "n_hit": found["n_hit"],
-            "n_items": list(map(len, found["exact"])),
-            "item_ids": listed,
-            "items_sha256": [hashlib.sha256(ids.encode()).hexdigest() for ids in listed],
-            "n_near_items": list(map(len, found["near"])),
-        }
+        out: dict[str, list] = {name: [] for name in schema}
+        for row in range(batch.num_rows):
+            sizes, frequency, positions = (batch.column(at)[row].values.to_numpy() for at in (1, 2, 3))
+            found = search(Shard(sizes, frequency, positions, slack + 1), shared.value, slack)
+            listed = [",".join(sorted(items)) for items in found["exact"]]
+            out["doc_id"] += batch.column(0)[row].as_py()
+            out["n_words"] += sizes.tolist()
+            out["n_hit"] += found["n_hit"]
+            out["n_items"] += map(len, found["exact"])
+            out["item_ids"] += listed
+            out["items_sha256"] += [hashlib.sha256(ids.encode()).hexdigest() for ids in listed]
+            out["n_near_items"] += map(len, found["near"])
+        return out
 
     schema = {"doc_id": pa.int64(), "n_words": pa.int64(), "n_hit": pa.int64(), "n_items": pa.int64(), "item_ids": pa.string(), "items_sha256": pa.string(), "n_near_items": pa.int64()}
-    return map_batches(docs.select(F.col("doc_id").cast("bigint"), "text"), report, schema)
+    return map_batches(positional_index(docs, shared, slack + 1), report, schema)
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a passage of a test item; all columns stay."""
     shared = load_phrases(items)
-    hits = F.pandas_udf(lambda texts: pd.Series(search(texts.tolist(), shared.value, 0)["n_hit"], dtype="int64"), "bigint")
+    hits = F.pandas_udf(lambda texts: pd.Series(search(Shard.of(texts.tolist(), shared.value.numbers, 1), shared.value, 0)["n_hit"], dtype="int64"), "bigint")
     return docs.where(hits("text") == 0)
 
 
