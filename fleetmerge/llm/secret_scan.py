@@ -34,7 +34,8 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _SENSITIVE_WORDS = (*_ASSIGN_WORDS, "passphrase", "pwd", "private key", "private_key", "credential", "bearer", "authorization")
 _SENSITIVE = re.compile("(?ai)" + "|".join(_SENSITIVE_WORDS))
-_CANDIDATE = re.compile(r"(?=[A-Za-z+/_.=~-]*[0-9])[A-Za-z0-9+/_=~][A-Za-z0-9+/_.=~-]{10,}[A-Za-z0-9+/_=~]")
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~][A-Za-z0-9+/_.=~-]{10,}[A-Za-z0-9+/_=~]")
+_DIGIT = re.compile(r"[0-9]")
 _IDENTIFIER = re.compile(r"[A-Za-z_]{3,24}")
 
 Span = tuple[int, int, int]
@@ -54,15 +55,16 @@ def known_secrets(text: str, lowered: str) -> list[Span]:
 def candidates(text: str, lowered: str) -> Iterator[re.Match]:
     """Strings with a digit that follow a sensitive word closely on its line."""
     if any(word in lowered for word in _SENSITIVE_WORDS):
-        done = 0
+        ahead = _CANDIDATE.search(text)
         for word in _SENSITIVE.finditer(text):
             line_end = text.find("\n", word.end(), word.end() + REACH_CHARS)
             reach = line_end if line_end >= 0 else word.end() + REACH_CHARS
-            found = _CANDIDATE.search(text, max(done, word.end()))
-            while found and found.start() < reach:
-                yield found
-                done = found.end()
-                found = _CANDIDATE.search(text, done)
+            if ahead and ahead.start() < word.end():
+                ahead = _CANDIDATE.search(text, word.end())
+            while ahead and ahead.start() < reach:
+                if _DIGIT.search(text, ahead.start(), ahead.end()):
+                    yield ahead
+                ahead = _CANDIDATE.search(text, ahead.end())
 
 
 def novelty(compressor: zstandard.ZstdCompressor, context: str, string: str) -> float:
