@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from fleetmerge.llm.batches import map_batches
+from fleetmerge.llm.batches import for_join, map_batches
 from fleetmerge.sources.tables import read_table
 
 SAMPLE_DOCS = 2000
@@ -72,7 +72,7 @@ def learn_profiles(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, size: int =
     known = docs.where("lang is not null and text is not null")
     share = known.groupBy("lang").agg((F.lit(float(sample_docs)) / F.count("*")).alias("share"))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
-    sample = known.join(share, "lang").where(place < F.col("share")).select("lang", "text")
+    sample = known.join(for_join(share, "language-shares"), "lang").where(place < F.col("share")).select("lang", "text")
 
     def count(batch: pa.RecordBatch) -> dict[str, list]:
         out: dict[str, list] = {"lang": [], "gram": [], "n": []}
