@@ -3,7 +3,8 @@
 Each page is parsed once into its text blocks; every block carries the hashes of the element
 subtrees around it. Spark counts on how many pages of a host each subtree occurs, and a subtree
 that many of them share, in different surroundings, is a part of the site's template: its blocks
-are deleted. Menus, forms, adverts and the like are left out by their element, role or class.
+are deleted. Menus, forms, adverts and the like are left out by their element or role, and by their
+class or id unless they hold an article or most of the text.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import re
 import zlib
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,28 +37,31 @@ DROPPED = frozenset(
     "aside audio button canvas datalist dialog footer form head header iframe input label map menu nav noscript object script search select style svg template textarea title video".split()
 )
 DROPPED_ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
-DROPPED_CLASS = re.compile(
-    r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|sidebar|side-?bar|widget|menu|navbar|nav|navigation"
-    r"|breadcrumbs?|pagination|pager|footer|header|masthead|toolbar|comments?|disqus|replies|respond|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|skip-?link)(?:$|[\s_-])"
+#: Whole class names and ids; a part of a name, as in ``has-sidebar``, says nothing.
+SIDE_NAME = re.compile(
+    r"(?i)(?<!\S)(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|sidebar|side-?bar|widget|menu|navbar|nav|navigation"
+    r"|breadcrumbs?|pagination|pager|footer|header|masthead|toolbar|comments?|disqus|replies|respond|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|skip-?link)(?!\S)"
 )
 MAIN = frozenset(("article", "main"))
 
 
 class _Element:
-    __slots__ = ("tag", "dropped", "main", "hash", "first_block")
+    __slots__ = ("tag", "dropped", "main", "side", "first_block", "end_block", "parts")
 
-    def __init__(self, tag: str, dropped: bool, main: bool, first_block: int):
-        self.tag, self.dropped, self.main, self.first_block = tag, dropped, main, first_block
-        self.hash = zlib.crc32(tag.encode())
+    def __init__(self, tag: str, dropped: bool, main: bool, side: bool, first_block: int):
+        self.tag, self.dropped, self.main, self.side, self.first_block = tag, dropped, main, side, first_block
+        self.end_block = first_block
+        self.parts: list[int | _Element] = []  # numbers of own blocks, and inner elements
 
 
 class PageBlocks(HTMLParser):
-    """Collects ``blocks``: text, whether it is in an article, and the hashes of its subtrees."""
+    """Collects ``blocks``, each a text and whether it is in an article, and the ``closed`` elements."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[_Element] = []
-        self.blocks: list[tuple[str, bool, list[int]]] = []
+        self.closed: list[_Element] = []
+        self.blocks: list[tuple[str, bool]] = []
         self.text: list[str] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -69,12 +74,18 @@ class PageBlocks(HTMLParser):
         found = dict(attrs)
         role = (found.get("role") or "").lower()
         dropped = tag in DROPPED or role in DROPPED_ROLES or "hidden" in found or found.get("aria-hidden") == "true"
-        if not dropped and tag not in ("html", "body"):
-            dropped = any(DROPPED_CLASS.search(found.get(name) or "") for name in ("class", "id"))
+        main = tag in MAIN or role == "main"
+        side = not main and tag not in ("html", "body") and any(SIDE_NAME.search(found.get(name) or "") for name in ("class", "id"))
         up = self.open[-1] if self.open else None
         if tag == "header" and up and up.main and not role:
-            dropped = False  # an article's own heading
-        self.open.append(_Element(tag, dropped or bool(up and up.dropped), tag in MAIN or role == "main" or bool(up and up.main), len(self.blocks)))
+            dropped = side = False  # an article's own heading
+        dropped = dropped or bool(up and up.dropped)
+        if main and not dropped:
+            for element in self.open:
+                element.side = False
+        if side:
+            self.end_block()
+        self.open.append(_Element(tag, dropped, main or bool(up and up.main), side, len(self.blocks)))
 
     def close_implied(self, tag: str) -> None:
         """A block ends an open paragraph; an item ends the one before it."""
@@ -111,20 +122,54 @@ class PageBlocks(HTMLParser):
         if text:
             up = self.open[-1] if self.open else None
             if up:
-                up.hash = zlib.crc32(text.encode("utf-8", "replace"), up.hash)
-            self.blocks.append((text, bool(up and up.main), []))
+                up.parts.append(len(self.blocks))
+            self.blocks.append((text, bool(up and up.main)))
 
     def close_from(self, at: int) -> None:
-        """Close the innermost elements down to ``at``; each hash goes into its parent's."""
-        if any(element.tag in BLOCKS or element.dropped for element in self.open[at:]):
+        """Close the innermost elements down to ``at``."""
+        if any(element.tag in BLOCKS or element.dropped or element.side for element in self.open[at:]):
             self.end_block()
         while len(self.open) > at:
             element = self.open.pop()
-            if element.tag in BLOCKS and element.tag not in MAIN and element.tag not in ("html", "body"):
-                for _, _, subtrees in self.blocks[element.first_block :]:
-                    subtrees.append(element.hash)
+            element.end_block = len(self.blocks)
+            self.closed.append(element)
             if self.open:
-                self.open[-1].hash = zlib.crc32(element.hash.to_bytes(4, "little"), self.open[-1].hash)
+                self.open[-1].parts.append(element)
+
+    def main_blocks(self) -> set[int]:
+        """The blocks of the articles, or of the page if it has none, without those named as side matter.
+
+        Names alone never take most of this text: an element that holds more than half of it stays,
+        and if the others do so together, they all stay.
+        """
+        inside = any(main for _, main in self.blocks)
+        sizes = [len(text) if main or not inside else 0 for text, main in self.blocks]
+        before = [0, *accumulate(sizes)]
+        side: set[int] = set()
+        for element in self.closed:
+            if element.side and 2 * (before[element.end_block] - before[element.first_block]) <= before[-1]:
+                side.update(range(element.first_block, element.end_block))
+        if 2 * sum(sizes[at] for at in side) > before[-1]:
+            side.clear()
+        return {at for at, size in enumerate(sizes) if size} - side
+
+    def subtrees(self, kept: set[int]) -> dict[int, list[int]]:
+        """For each kept block the hashes of the elements around it, innermost first, made of kept text only."""
+        found: dict[int, list[int]] = {at: [] for at in kept}
+        hashes: dict[_Element, int] = {}
+        for element in self.closed:
+            value = zlib.crc32(element.tag.encode())
+            for part in element.parts:
+                if isinstance(part, _Element):
+                    value = zlib.crc32(hashes.pop(part).to_bytes(4, "little"), value)
+                elif part in kept:
+                    value = zlib.crc32(self.blocks[part][0].encode("utf-8", "replace"), value)
+            hashes[element] = value
+            if element.tag in BLOCKS and element.tag not in MAIN and element.tag not in ("html", "body"):
+                for at in range(element.first_block, element.end_block):
+                    if at in kept:
+                        found[at].append(value)
+        return found
 
 
 def page_blocks(html: str | None) -> list[tuple[str, list[int]]]:
@@ -137,8 +182,8 @@ def page_blocks(html: str | None) -> list[tuple[str, list[int]]]:
     page.close()
     page.end_block()
     page.close_from(0)
-    inside = any(main for _, main, _ in page.blocks)
-    return [(text, subtrees) for text, main, subtrees in page.blocks if main or not inside]
+    kept = page.main_blocks()
+    return [(page.blocks[at][0], subtrees) for at, subtrees in sorted(page.subtrees(kept).items())]
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
