@@ -1,14 +1,15 @@
 """Main text of web pages, without the templates of their sites.
 
 Each page is parsed once into its text blocks; every block carries the hashes of the element
-subtrees around it. Spark counts on how many pages of a host each subtree occurs, and a subtree
-that many of them share, in different surroundings, is a part of the site's template: its blocks
-are deleted. Menus, forms, adverts and the like are left out by their element or role, and by their
+subtrees around it. Spark counts on how many pages of a host with different contents each subtree
+occurs, and a subtree that enough of them share is a part of the site's template: its blocks are
+deleted. Menus, forms, adverts and the like are left out by their element or role, and by their
 class or id unless they hold an article or most of the text.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 import zlib
 from html.parser import HTMLParser
@@ -24,7 +25,8 @@ from fleetmerge.sources.tables import read_table
 
 LEAST_PAGES = 4
 LEAST_SHARE = 0.3
-LEAST_SURROUNDINGS = 0.5
+ENOUGH_PAGES = 10
+LARGE_CHARS = 100
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
@@ -186,40 +188,46 @@ def page_blocks(html: str | None) -> list[tuple[str, list[int]]]:
     return [(page.blocks[at][0], subtrees) for at, subtrees in sorted(page.subtrees(kept).items())]
 
 
+def content_key(texts: list[str]) -> int:
+    """A key of a page's content: equal for copies that differ in short blocks only, such as a date.
+
+    Short are blocks under a tenth of the longest one and under ``LARGE_CHARS``.
+    """
+    least = min(LARGE_CHARS, max(map(len, texts), default=0) / 10)
+    large = "\n".join(sorted({text for text in texts if len(text) >= least}))
+    return int.from_bytes(hashlib.blake2b(large.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` for every row of ``pages`` (``page_id``, ``url``, ``html``).
 
     Blocks are joined by two line breaks. A null or empty html, and one without text, gives an
-    empty text. Pages without a host share the host ``null``. A subtree is a template if it occurs
-    on at least ``LEAST_PAGES`` pages and ``LEAST_SHARE`` of its host's, and mostly not between the
-    same neighbours: copies of an article repeat its paragraphs too, but in the same place.
+    empty text. Pages without a host share the host ``null``. A subtree is a template if pages with
+    ``ENOUGH_PAGES`` different contents have it; on a small host ``LEAST_SHARE`` of its contents will
+    do, but no fewer than ``LEAST_PAGES``. Copies of a page count once, so an article stays however
+    often it was stored.
     """
 
     def parse(batch: pa.RecordBatch) -> dict[str, list]:
-        out: dict[str, list] = {name: [] for name in ("texts", "owners", "subtrees", "around")}
+        out: dict[str, list] = {name: [] for name in ("texts", "owners", "subtrees", "content")}
         for html in batch.column(3).to_pylist():
             blocks = page_blocks(html)
-            marks = [0, *(zlib.crc32(text.encode("utf-8", "replace")) for text, _ in blocks), 0]
-            spans: dict[int, list[int]] = {}
-            for at, (_, subtrees) in enumerate(blocks):
-                for subtree in subtrees:
-                    spans.setdefault(subtree, [at, at])[1] = at
-            out["texts"].append([text for text, _ in blocks])
+            texts = [text for text, _ in blocks]
+            out["texts"].append(texts)
             out["owners"].append([" ".join(map(str, subtrees)) for _, subtrees in blocks])
-            out["subtrees"].append(list(spans))
-            out["around"].append([(marks[first] << 32 | marks[last + 2]) - (1 << 63) for first, last in spans.values()])
+            out["subtrees"].append(list({subtree for _, subtrees in blocks for subtree in subtrees}))
+            out["content"].append(content_key(texts))
         return {"row": batch.column(0), "page_id": batch.column(1), "url": batch.column(2), **out}
 
     numbered = pages.select(F.monotonically_increasing_id().alias("row"), F.col("page_id").cast("bigint").alias("page_id"), "url", "html")
-    schema = {"row": pa.int64(), "page_id": pa.int64(), "url": pa.string(), "texts": pa.list_(pa.string()), "owners": pa.list_(pa.string()), "subtrees": pa.list_(pa.int64()), "around": pa.list_(pa.int64())}
+    schema = {"row": pa.int64(), "page_id": pa.int64(), "url": pa.string(), "texts": pa.list_(pa.string()), "owners": pa.list_(pa.string()), "subtrees": pa.list_(pa.int64()), "content": pa.int64()}
     host = F.xxhash64(F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)))
     parsed = stage(map_batches(numbered, parse, schema).withColumn("host", host), "page-blocks")
 
-    seen = parsed.select("row", "host", F.explode(F.arrays_zip("subtrees", "around")).alias("s")).select("row", "host", F.col("s.subtrees").alias("subtree"), F.col("s.around").alias("around"))
-    places = seen.groupBy("host", "subtree", "around").agg(F.count("*").alias("n"))
-    counted = places.groupBy("host", "subtree").agg(F.sum("n").alias("n"), F.count("*").alias("surroundings")).where(F.col("n") >= LEAST_PAGES)
-    hosts = parsed.groupBy("host").agg(F.count("*").alias("pages"))
-    template = counted.join(hosts, "host").where((F.col("n") >= LEAST_SHARE * F.col("pages")) & (F.col("surroundings") >= LEAST_SURROUNDINGS * F.col("n"))).select("host", "subtree")
+    seen = parsed.select("row", "host", "content", F.explode("subtrees").alias("subtree"))
+    counted = seen.select("host", "subtree", "content").distinct().groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES)
+    hosts = parsed.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("contents"))
+    template = counted.join(hosts, "host").where(F.col("n") >= F.least(F.lit(ENOUGH_PAGES), LEAST_SHARE * F.col("contents"))).select("host", "subtree")
     removed = seen.join(for_join(template, "templates"), ["host", "subtree"]).groupBy("row").agg(F.collect_set(F.col("subtree").cast("string")).alias("removed"))
 
     pairs = F.arrays_zip("texts", "owners")
