@@ -91,16 +91,25 @@ def fit_ordinal(x: np.ndarray, grades: np.ndarray, steps: int = 400, rate: float
 def fit_severity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> SeverityModel:
     """Fit the grades on at most ``sample_docs`` labelled documents, chosen by a hash of their id.
 
+    Half of them are toxic if there are enough of both, so that insults are learned from rare labels too. The
+    thresholds are then moved to where they stand for the true share of toxic labels.
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). It doesn't say how toxic a document is, so the
     toxic ones are graded by how many of the words they have that mark toxic documents: the half
     with more is severe.
     Without toxic or without clean labelled documents, the model finds nothing toxic.
     """
-    known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
+    known = stage(labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "labels")
+    is_toxic = F.col("toxic") > 0
+    all_labels = {row["is_toxic"]: row["count"] for row in known.groupBy(is_toxic.alias("is_toxic")).count().collect()}
+    if len(all_labels) < 2:
+        return SeverityModel({}, np.array([50.0, 51.0]))
+    taken = {True: min(all_labels[True], max(sample_docs // 2, sample_docs - all_labels[False]))}
+    taken[False] = min(all_labels[False], sample_docs - taken[True])
+    first = lambda rows, n: rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
+    sample = first(known.where(is_toxic), taken[True]).union(first(known.where(~is_toxic), taken[False]))
 
     labelled = stage(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(F.col("toxic").cast("bigint"), "text"), "labelled")
-    counts = {row["is_toxic"]: row["count"] for row in labelled.groupBy((F.col("toxic") > 0).alias("is_toxic")).count().collect()}
+    counts = {row["is_toxic"]: row["count"] for row in labelled.groupBy(is_toxic.alias("is_toxic")).count().collect()}
     if len(counts) < 2:
         return SeverityModel({}, np.array([50.0, 51.0]))
 
@@ -129,7 +138,8 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_D
     marked = x.sum(axis=1)
     grades = toxic.astype(int) + (toxic & (marked > np.median(marked[toxic])))
     weights, thresholds = fit_ordinal(x, grades)
-    return SeverityModel(dict(zip(marks, weights.tolist())), thresholds)
+    more_toxic = np.log(taken[True] / all_labels[True]) - np.log(taken[False] / all_labels[False])
+    return SeverityModel(dict(zip(marks, weights.tolist())), thresholds + more_toxic)
 
 
 def severity(text: Column, model: SeverityModel) -> Column:
