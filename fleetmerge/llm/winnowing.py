@@ -1,6 +1,8 @@
 """Document fingerprints by winnowing, in Spark's own functions only.
 
-A text is cut into chunks of at most eight characters without white space. Every run of
+A word is one chunk. In scripts without spaces, and in runs longer than a word such as minified
+code, a chunk of up to eight characters starts at every character, so that chunks depend on the
+text around them only and not on where the run began. Every run of
 ``GRAM`` chunks gets a rolling polynomial hash, and of each ``WINDOW`` neighbouring hashes the
 smallest is kept, the rightmost if equal, with its position. Two texts that share
 ``GRAM + WINDOW - 1`` chunks in a row therefore share a kept hash, wherever the run stands.
@@ -19,7 +21,11 @@ from fleetmerge.sources.tables import read_table
 
 GRAM = 4
 WINDOW = 6
-CHUNK = r"\S{1,8}"
+#: Thai, Lao, Tibetan, Myanmar, Khmer, kana and Han characters.
+UNSPACED = r"\u0E00-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+WORD = rf"(?<!\S)[^\s{UNSPACED}]{{1,24}}+(?!\S)"
+CHUNK = rf"(?=({WORD}|\S{{1,8}}))(?:{WORD}|\S)"
+NOT_ONLY_WORDS = rf"(?<!\S)\S{{25}}|[{UNSPACED}]"
 PRIME = 2**31 - 1
 BASE = 65_599
 CHUNK_BITS = 2**28 - 1
@@ -52,7 +58,9 @@ def winnow(text: Column) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size(hashes) - WINDOW, F.lit(0)))
         return F.array_distinct(F.transform(starts, lambda i: F.least(*(F.get(hashes, i + at) for at in range(WINDOW)))))
 
-    chunks = F.transform(F.regexp_extract_all(F.lower(text), F.lit(CHUNK), F.lit(0)), lambda chunk: F.xxhash64(chunk).bitwiseAND(F.lit(CHUNK_BITS)))
+    lowered = F.lower(text)
+    found = F.when(lowered.rlike(NOT_ONLY_WORDS), F.regexp_extract_all(lowered, F.lit(CHUNK), F.lit(1))).otherwise(F.regexp_extract_all(lowered, F.lit(r"\S+"), F.lit(0)))
+    chunks = F.transform(found, lambda chunk: F.xxhash64(chunk).bitwiseAND(F.lit(CHUNK_BITS)))
     kept = _let(chunks, lambda found: F.when(F.size(found) > 0, _let(grams(found), smallest)))
     return F.coalesce(kept, F.array().cast("array<bigint>"))
 
