@@ -1,9 +1,11 @@
 """Secret scanning: known key formats, and strings that nothing around them explains.
 
-Known formats are found by pattern. Other candidates are strings with a digit that follow a word
-such as "token" or "credential" on the same line. Each is compressed after its surrounding text,
-with zstandard primed by the identifiers that the corpus uses in such places: a name, a path or a
-repeated phrase adds next to nothing, a random string adds almost its own length and is reported.
+Known formats are found by pattern. Other candidates are strings close to a word such as "token" or
+"credential", on either side and on any line, and the bodies of private keys. Each is compressed
+after its surrounding text, with zstandard primed by the identifiers that the corpus uses in such
+places: a name, a path or a repeated phrase adds next to nothing, a random string adds almost its own
+length and is reported. Strings without a digit are compressed after prose instead, where the usual
+letters are short, so that a rare long word is not taken for a key.
 """
 
 from __future__ import annotations
@@ -26,6 +28,12 @@ IDENTIFIERS = 4096
 CONTEXT_CHARS = 200
 REACH_CHARS = 60
 LEAST_NOVELTY = 0.6
+LEAST_LETTER_NOVELTY = 0.75  # in prose, long words add about 0.6 of their length, letters of mixed case 0.95
+VOCABULARY_CHARS = 2000
+PROSE = (
+    "To use the service you need a name and a key, which the people who run it give to every member of the project. "
+    "The guide says where these are kept and how long they last, and whom to ask when one was lost or has expired. "
+)
 
 KINDS = ("assign", "access", "hex", "novel")
 _ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -36,6 +44,9 @@ _SENSITIVE_WORDS = (*_ASSIGN_WORDS, "passphrase", "pwd", "private key", "private
 _SENSITIVE = re.compile("(?ai)" + "|".join(_SENSITIVE_WORDS))
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~][A-Za-z0-9+/_.=~-]{10,}[A-Za-z0-9+/_=~]")
 _DIGIT = re.compile(r"[0-9]")
+_RUN = re.compile(r"\S+")
+_KEY_HEADER = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY[A-Z ]*-----")
+_KEY_LINES = re.compile(r"(?:\s*[A-Za-z0-9+/=]{40,})+(?:\s+[A-Za-z0-9+/]+=+)?")
 _IDENTIFIER = re.compile(r"[A-Za-z_]{3,24}")
 
 Span = tuple[int, int, int]
@@ -52,19 +63,36 @@ def known_secrets(text: str, lowered: str) -> list[Span]:
     return sorted(spans)
 
 
-def candidates(text: str, lowered: str) -> Iterator[re.Match]:
-    """Strings with a digit that follow a sensitive word closely on its line."""
-    if any(word in lowered for word in _SENSITIVE_WORDS):
-        ahead = _CANDIDATE.search(text)
-        for word in _SENSITIVE.finditer(text):
-            line_end = text.find("\n", word.end(), word.end() + REACH_CHARS)
-            reach = line_end if line_end >= 0 else word.end() + REACH_CHARS
-            if ahead and ahead.start() < word.end():
-                ahead = _CANDIDATE.search(text, word.end())
-            while ahead and ahead.start() < reach:
-                if _DIGIT.search(text, ahead.start(), ahead.end()):
-                    yield ahead
-                ahead = _CANDIDATE.search(text, ahead.end())
+def key_bodies(text: str) -> Iterator[tuple[int, int]]:
+    """``(start, end)`` of what stands between the header of a private key and its END line.
+
+    If the text breaks off before that line, the lines that look like a key are its body.
+    """
+    for header in _KEY_HEADER.finditer(text):
+        end = text.find("-----", header.end())
+        if end < 0 or not text.startswith("-----END", end):
+            lines = _KEY_LINES.match(text, header.end())
+            end = lines.end() if lines else header.end()
+        body = text[header.end() : end]
+        if body.strip():
+            yield header.end() + len(body) - len(body.lstrip()), header.end() + len(body.rstrip())
+
+
+def candidates(text: str, lowered: str) -> Iterator[tuple[int, int]]:
+    """``(start, end)`` of strings close to a sensitive word, before or after it, on any line."""
+    if not any(word in lowered for word in _SENSITIVE_WORDS):
+        return
+    bodies = list(key_bodies(text))
+    yield from bodies
+    words = (word.span() for word in _SENSITIVE.finditer(text))
+    after = -REACH_CHARS
+    for before, end in [*sorted([*words, *bodies]), (len(text) + REACH_CHARS, 0)]:
+        ahead = _CANDIDATE.search(text, max(after, 0), before)
+        while ahead:
+            if ahead.start() < after + REACH_CHARS or ahead.end() > before - REACH_CHARS:
+                yield ahead.span()
+            ahead = _CANDIDATE.search(text, ahead.end(), before)
+        after = max(after, end)
 
 
 def novelty(compressor: zstandard.ZstdCompressor, context: str, string: str) -> float:
@@ -81,8 +109,8 @@ def sensitive_identifiers(docs: DataFrame, most: int = IDENTIFIERS, text_col: st
         found: Counter[str] = Counter()
         for text in batch.column(0).to_pylist():
             near: set[str] = set()
-            for m in candidates(text, text.lower()):
-                near.update(_IDENTIFIER.findall(text, max(0, m.start() - CONTEXT_CHARS), m.start()))
+            for start, _ in candidates(text, text.lower()):
+                near.update(_IDENTIFIER.findall(text, max(0, start - CONTEXT_CHARS), start))
             found.update(near)
         return {"word": list(found), "n": list(found.values())}
 
@@ -98,19 +126,29 @@ def secret_spans(text: Column, identifiers: list[str], least_novelty: float = LE
     reported as novel again. A null text has no secrets.
     """
     primer = " ".join(reversed(identifiers)).encode()  # the nearest matches are the cheapest
+    prose = PROSE + " ".join(identifiers)[:VOCABULARY_CHARS]
 
     def find(texts: pd.Series) -> pd.Series:
         primed = zstandard.ZstdCompressionDict(primer, dict_type=zstandard.DICT_TYPE_RAWCONTENT) if primer else None
         compressor = zstandard.ZstdCompressor(level=3, dict_data=primed, write_content_size=False)
+        unprimed = zstandard.ZstdCompressor(level=3, write_content_size=False)
+
+        def is_novel(context: str, string: str) -> bool:
+            if _DIGIT.search(string):
+                return novelty(compressor, context, string) >= least_novelty
+            words = " ".join(run for run in _RUN.findall(context) if not _DIGIT.search(run))
+            return novelty(unprimed, f"{prose} {words} ", string) >= max(least_novelty, LEAST_LETTER_NOVELTY)
+
         out = []
         for value in texts:
             value = value or ""
             lowered = value.lower()
             spans = known_secrets(value, lowered)
-            for m in candidates(value, lowered):
-                context = value[max(0, m.start() - CONTEXT_CHARS) : m.start()] + value[m.end() : m.end() + CONTEXT_CHARS]
-                if not any(start < m.end() and m.start() < end for start, _, end in spans) and novelty(compressor, context, m[0]) >= least_novelty:
-                    spans.append((m.start(), 3, m.end()))
+            known = list(spans)
+            for start, end in candidates(value, lowered):
+                context = value[max(0, start - CONTEXT_CHARS) : start] + value[end : end + CONTEXT_CHARS]
+                if not any(a <= start and end <= b for a, _, b in known) and is_novel(context, value[start:end]):
+                    spans.append((start, 3, end))
             out.append(",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in sorted(spans)))
         return pd.Series(out, dtype=object)
 
