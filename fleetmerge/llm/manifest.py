@@ -13,12 +13,11 @@ from __future__ import annotations
 from hashlib import sha256
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmerge.operators.ordering import running_offsets
 from fleetmerge.session import stage
-from fleetmerge.sources.tables import read_table
 
 FANOUT = 16
 LEVELS = 3
@@ -148,12 +147,14 @@ def build_manifest(leaves: DataFrame) -> DataFrame:
     )
 
 
-def document_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's place in the manifest, checked after a fifth of them had their capitals made small."""
-    docs = read_table(spark, root, "documents")
-    small = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+def check_delivery(docs: DataFrame, delivered: str) -> DataFrame:
+    """Whether each row of ``docs`` still fits the manifest with the text in column ``delivered``.
+
+    ``folded_root`` is the root of the tree's version with the delivered row in it. It equals ``root``
+    only if the row is unchanged; then ``verified`` is true.
+    """
     as_is = [F.col(name) for name in FIELDS]
-    leaves = docs.select("source", "doc_id", row_digest(as_is).alias("leaf"), F.when(altered, row_digest([*as_is[:-1], small])).alias("changed"))
+    same = F.col("text").eqNullSafe(F.col(delivered))
+    leaves = docs.select("source", "doc_id", row_digest(as_is).alias("leaf"), F.when(~same, row_digest([*as_is[:-1], F.col(delivered)])).alias("changed"))
     folded = F.element_at("version", -1)
     return build_manifest(leaves).select("doc_id", "leaf", "subroot", "root", "proof_sha256", folded.alias("folded_root"), (folded == F.col("root")).alias("verified"))
