@@ -10,8 +10,7 @@ bytes, the window; windows that stay equal are exactly the repeated ones. The di
 3. Each window of those runs.
 
 Passes one and two sort rows of four numbers; the third also moves the bytes around such anchors.
-Ranges of the sorted order also split what is equal, so a passage that a large part of the corpus
-shares is spread over many tasks.
+A passage that a large part of the corpus shares is spread over many tasks in each pass.
 """
 
 from __future__ import annotations
@@ -24,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from fleetmerge.llm.batches import for_join
 from fleetmerge.operators.ordering import running_offsets
 from fleetmerge.session import stage
 from fleetmerge.sources.tables import read_table
@@ -32,6 +30,10 @@ from fleetmerge.sources.tables import read_table
 LENGTH = 100
 CHUNK_BYTES = 1 << 18
 ROWS_PER_TASK = 1 << 20
+#: Unsettled runs of one anchor that one task compares: some megabytes of text.
+RUNS_TOGETHER = 1 << 16
+#: Runs or spans, of a few numbers each, that may be sent to every task: tens of megabytes.
+LISTED = 2_000_000
 _MASK = np.uint64((1 << 24) - 1)
 _BYTE_CODES = np.random.default_rng(20).integers(0, 2**64, 256, dtype=np.uint64)
 
@@ -137,21 +139,32 @@ def _sort_runs(runs: DataFrame) -> DataFrame:
     return ranges.mapInArrow(compare, "doc bigint, start bigint, size bigint, anchor bigint, whole boolean")
 
 
+def _listed(lists: DataFrame, column: str) -> DataFrame:
+    """``lists`` stored, to be joined with the texts: sent to every task if short, else Spark shuffles both."""
+    stored = stage(lists, column)
+    return F.broadcast(stored) if (stored.agg(F.sum(F.size(column))).first()[0] or 0) <= LISTED else stored
+
+
 def _tasks(df: DataFrame, rows: int) -> int:
     return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_TASK))
 
 
 def _sort_windows(texts: DataFrame, unsettled: DataFrame, length: int) -> DataFrame:
-    """``doc, start, end`` of the repeated windows in the ``unsettled`` runs."""
+    """``doc, start, end`` of the repeated windows in the ``unsettled`` runs.
+
+    An anchor with more than ``RUNS_TOGETHER`` runs is dealt to several tasks. Each names the first of
+    its equal windows, and these are compared once more.
+    """
+    crowded = unsettled.groupBy("anchor").agg(F.ceil(F.count("*") / RUNS_TOGETHER).alias("parts")).where("parts > 1")
     lists = unsettled.groupBy("doc").agg(F.collect_list(F.struct("anchor", "start", "size")).alias("runs"))
     cut = lambda text: F.transform("runs", lambda r: F.struct(r["anchor"].alias("anchor"), r["start"].alias("start"), r["size"].alias("size"), F.substring(text, (r["start"] + 1).cast("int"), (r["size"] + length - 1).cast("int")).alias("bytes")))
-    around = texts.join(for_join(lists, "unsettled"), "doc").select("doc", F.explode(F.transform(F.array(F.col("text").cast("binary")), cut)[0]).alias("run")).select("doc", "run.*")
+    around = texts.join(_listed(lists, "runs"), "doc").select("doc", F.explode(F.transform(F.array(F.col("text").cast("binary")), cut)[0]).alias("run")).select("doc", "run.*")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _together(batches)
         if table is None:
             return
-        doc, anchor, start, size = (table.column(name).to_numpy() for name in ("doc", "anchor", "start", "size"))
+        doc, anchor, start, size, parts = (table.column(name).to_numpy() for name in ("doc", "anchor", "start", "size", "parts"))
         data, bounds = _bytes_of(table.column("bytes").chunk(0))
         hashes = np.concatenate([_hashes(data[at : at + CHUNK_BYTES + length - 1], length, 1)[0] for at in range(0, len(data) - length + 1, CHUNK_BYTES)])
         row = np.repeat(np.arange(len(doc)), size)
@@ -167,13 +180,14 @@ def _sort_windows(texts: DataFrame, unsettled: DataFrame, length: int) -> DataFr
         right = np.flatnonzero(repeated[1:-1] & (breaks[1:] | ~repeated[2:]))
         yield pa.RecordBatch.from_pydict({"doc": doc[row[left]], "start": begin[left], "end": begin[right] + length, "anchor": np.zeros(len(left), np.int64), "window": np.zeros(len(left), np.int64), "open": np.zeros(len(left), bool)})
         mine = order[first]
-        mine = mine[(anchor[row[mine]] == anchor.min()) | (anchor[row[mine]] == anchor.max())]
+        mine = mine[parts[row[mine]] > 1]
         yield pa.RecordBatch.from_pydict({"doc": doc[row[mine]], "start": begin[mine], "end": begin[mine] + length, "anchor": anchor[row[mine]], "window": window[mine], "open": np.ones(len(mine), bool)})
 
-    stored = stage(around, "around-anchors")
     windows = unsettled.agg(F.sum("size")).first()[0] or 0
-    found = stage(stored.repartitionByRange(_tasks(stored, windows // 4), "anchor", "doc", "start").mapInArrow(compare, "doc bigint, start bigint, end bigint, anchor bigint, window bigint, open boolean"), "repeated-windows")
-    earlier = F.row_number().over(Window.partitionBy("anchor", "window").orderBy("doc", "start"))  # a row of each range at most
+    parted = around.join(F.broadcast(crowded), "anchor", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    dealt = parted.repartition(_tasks(around, windows // 4), "anchor", F.pmod(F.xxhash64("doc"), F.col("parts")))
+    found = stage(dealt.mapInArrow(compare, "doc bigint, start bigint, end bigint, anchor bigint, window bigint, open boolean"), "repeated-windows")
+    earlier = F.row_number().over(Window.partitionBy("anchor", "window").orderBy("doc", "start"))  # a row of each part at most
     late = found.where("open").withColumn("_n", earlier).where("_n > 1")
     return found.where("not open").unionByName(late.drop("_n")).select("doc", "start", "end")
 
@@ -223,7 +237,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 kept.append(np.concatenate([*parts, text[at:]]).tobytes() if parts else text.tobytes())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), batch.column(2), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "spans", "kept"])
 
-    marked = texts.join(for_join(spans, "repeated-spans"), "doc", "left")
+    marked = texts.join(_listed(spans, "spans"), "doc", "left")
     empty = F.array().cast("array<struct<start:bigint,end:bigint>>")
     return marked.select("doc_id", "text", F.coalesce("spans", empty).alias("spans")).mapInArrow(
         cut, "doc_id bigint, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary"
