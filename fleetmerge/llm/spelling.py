@@ -208,7 +208,9 @@ def near_words(vocabulary: DataFrame, least_letters: int = LEAST_LETTERS, shard_
     cells = F.array_distinct(F.concat(F.transform(every, lambda i: F.struct(F.col("own").alias("i"), i.alias("j"))), F.transform(every, lambda i: F.struct(i.alias("i"), F.col("own").alias("j")))))
     placed = split.withColumn("own", own).withColumn("cell", F.explode(cells))
     shards = placed.select("word", "n", "side", "bucket", "cell.i", "cell.j", (F.col("cell.i") == F.col("own")).alias("indexed"), (F.col("cell.j") == F.col("own")).alias("searched"))
-    found = shards.groupBy("side", "bucket", "i", "j").applyInPandas(_neighbours, "word string, n_near bigint, best_n bigint, best string")
+    keys = ["side", "bucket", "i", "j"]
+    # A number of its own keeps small but slow shards apart.
+    found = shards.repartition(buckets, *keys).groupBy(*keys).applyInPandas(_neighbours, "word string, n_near bigint, best_n bigint, best string")
     best = F.min(F.struct((-F.col("best_n")).alias("minus"), F.col("best").alias("word")))
     return found.groupBy("word").agg(F.sum("n_near").alias("n_near"), best.alias("b")).select("word", "n_near", (-F.col("b.minus")).alias("best_n"), F.col("b.word").alias("best"))
 
