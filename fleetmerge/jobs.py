@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 from .functions.naming import section_name
 from .operators import charts, collections, health, ingest, shape, templates, types
 from .plans.fleet import Fleet
+from .plans.kept import KeptExports, KeptReports
+from .session import new_stage_folder
 from .sources import store as stores
 
 SECTION_KEYS = ["instance", "section"]
@@ -113,31 +115,26 @@ def latest_exports(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- fleet health
 
 
-def _readable(fleet: Fleet, *sections: str) -> DataFrame:
-    """The readable exports of some sections with their records; the others are never parsed."""
-    wanted = fleet.spark.range(1).select(F.explode(F.array(*map(F.lit, sections))).alias("section"))
-    return ingest.merge(fleet.files, wanted).parsed.where(F.col("status") == "ok")
-
-
 def backup_audit(spark: SparkSession, root: str) -> DataFrame:
     """When every database last had a full and a log backup, and how old these were."""
-    fleet = Fleet(spark, root)
-    return health.backup_audit(fleet.merged.files, _readable(fleet, health.BACKUPS, health.RECENT_BACKUPS))
+    sections = (health.BACKUPS, health.RECENT_BACKUPS)
+    fleet = Fleet(spark, root, rows_for=sections)
+    return health.backup_audit(fleet.merged.files, fleet.readable(*sections))
 
 
 def volume_forecast(spark: SparkSession, root: str) -> DataFrame:
     """When each disk volume runs full, from its free space over all collections."""
-    return health.volume_forecast(_readable(Fleet(spark, root), health.VOLUMES))
+    return health.volume_forecast(Fleet(spark, root).readable(health.VOLUMES))
 
 
 def cpu_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Hourly CPU history of each instance, joined from the samples of all collections."""
-    return health.cpu_by_hour(_readable(Fleet(spark, root), health.CPU_HISTORY))
+    return health.cpu_by_hour(Fleet(spark, root).readable(health.CPU_HISTORY))
 
 
 def best_missing_indexes(spark: SparkSession, root: str, top: int = 50) -> DataFrame:
     """The index suggestions with the greatest advantage on each instance."""
-    return health.best_missing_indexes(_readable(Fleet(spark, root), health.MISSING_INDEXES), top)
+    return health.best_missing_indexes(Fleet(spark, root).readable(health.MISSING_INDEXES), top)
 
 
 def collection_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -147,9 +144,9 @@ def collection_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def fleet_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """The current health of every instance in one row."""
-    fleet = Fleet(spark, root)
     sections = (health.HARDWARE, health.DATABASES, health.VOLUMES, health.CPU_HISTORY, health.WAITS, health.BACKUPS, health.RECENT_BACKUPS)
-    return health.fleet_scorecard(fleet.merged.files, _readable(fleet, *sections))
+    fleet = Fleet(spark, root, rows_for=sections)
+    return health.fleet_scorecard(fleet.merged.files, fleet.readable(*sections))
 
 
 # ---------------------------------------------------------------- merge
@@ -198,14 +195,32 @@ def row_counts(spark: SparkSession, root: str) -> DataFrame:
     return per_file.unionByName(per_section)
 
 
+def keep_exports(spark: SparkSession, root: str, store: str) -> DataFrame:
+    """Parse the exports that ``store`` does not hold yet and keep them there; returns how many files each batch brought.
+
+    Jobs that take a ``store`` then read its sections and parse nothing.
+    """
+    kept = KeptExports(spark, store)
+    kept.take(Fleet(spark, root).files)
+    return kept.table.groupBy("batch").agg(F.count("*").alias("n_files"))
+
+
+def _typed_merge(spark: SparkSession, root: str, store: str | None = None, section: str | None = None) -> ingest.Merged:
+    """The merge of all sections, or of one, with what the columns' types follow from."""
+    wanted = None if section is None else spark.range(1).select(F.lit(section).alias("section"))
+    if store is not None:
+        return KeptExports(spark, store).merged(wanted)
+    merged = ingest.merge(Fleet(spark, root).files, wanted, with_traits=True)
+    merged.parsed  # stored first, so that all parts come from one parse
+    return merged
+
+
 def merge_exports(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Merge every instance's exports into ordered sections, write the section store (cells,
     column types, read status of every file, sizes of files and sections) as its newest run and return that run's cells read back."""
-    fleet = Fleet(spark, root)
     folder = store or stores.default_folder(spark, "sections")
-    merged = fleet.merged
-    cells = merged.cells()
-    run = stores.write_sections(cells, types.infer_types(cells), merged.files, merged.sections, folder)
+    merged = _typed_merge(spark, root)
+    run = stores.write_sections(merged.cells(), merged.types, merged.files, merged.sections, folder)
     return stores.read_cells(spark, folder, run)
 
 
@@ -217,17 +232,16 @@ def write_sections(spark: SparkSession, root: str, store: str | None = None) ->
 
 def infer_types(spark: SparkSession, root: str) -> DataFrame:
     """One type per column of every merged section."""
-    return types.infer_types(Fleet(spark, root).merged.cells())
+    return ingest.merge(Fleet(spark, root).files, with_traits=True).types
 
 
-def read_section(spark: SparkSession, root: str, name: str = "Missing Indexes") -> DataFrame:
-    """One merged section by exact name for the whole fleet, each value typed by its column."""
-    wanted = spark.range(1).select(F.lit(name).alias("section"))
-    cells = ingest.merge(Fleet(spark, root).files, wanted).cells()
-    column_types = types.infer_types(cells)
-    picked = cells.join(
-        column_types.select(*SECTION_KEYS, "col_no", "type"), [*SECTION_KEYS, "col_no"]
-    )
+def read_section(spark: SparkSession, root: str, name: str = "Missing Indexes", store: str | None = None) -> DataFrame:
+    """One merged section by exact name for the whole fleet, each value typed by its column.
+
+    Given a ``store`` of kept exports, only that section's folders are read and nothing is parsed.
+    """
+    merged = _typed_merge(spark, root, store, name)
+    picked = merged.cells().join(merged.types.select(*SECTION_KEYS, "col_no", "type"), [*SECTION_KEYS, "col_no"])
     typed = types.typed_values(picked)
     return typed.select(
         "instance", "row_no", "col_no", "column_name", "type", F.col("value").alias("value_text"),
@@ -336,19 +350,30 @@ def slice_shares(spark: SparkSession, root: str, label_col: int = 1, value_col:
 # ---------------------------------------------------------------- reports
 
 
-def report_tables(spark: SparkSession, root: str, spec_set: str = "standard") -> DataFrame:
-    """Cells of every table spec of a set for every instance."""
-    return Fleet(spark, root).tables(spec_set)
+def report_tables(spark: SparkSession, root: str, spec_set: str = "standard", store: str | None = None, output: str | None = None) -> DataFrame:
+    """Cells of every table spec of a set for every instance.
 
+    Tables, charts and a status for each instance and spec are recorded together under ``output``
+    (``plans.kept.KeptReports`` reads them). With a ``store`` of kept exports, a later run renews only the
+    tables whose section got new files.
+    """
+    fleet = Fleet(spark, root, store=store, rows_for=spec_set)
+    reports = KeptReports(spark, output or new_stage_folder(spark, "reports"), fleet.specs, spec_set)
+    if store is None:
+        reports.write(fleet.merged, fleet.specs)
+    else:
+        reports.refresh(KeptExports(spark, store))
+    return reports.cells()
 
-def chart_series(spark: SparkSession, root: str, spec_set: str = "standard") -> DataFrame:
+
+def chart_series(spark: SparkSession, root: str, spec_set: str = "standard", store: str | None = None) -> DataFrame:
     """Slices of every chart spec of a set for every instance."""
-    return Fleet(spark, root).charts(spec_set)
+    return Fleet(spark, root, store=store).charts(spec_set)
 
 
-def resolve_specs(spark: SparkSession, root: str, spec_set: str = "standard") -> DataFrame:
+def resolve_specs(spark: SparkSession, root: str, spec_set: str = "standard", store: str | None = None) -> DataFrame:
     """Status of every spec for every instance."""
-    return Fleet(spark, root).status(spec_set)
+    return Fleet(spark, root, store=store, rows_for=spec_set).status(spec_set)
 
 
 def edge_spec_report(spark: SparkSession, root: str) -> DataFrame:
@@ -468,14 +493,14 @@ def stamp_period(spark: SparkSession, root: str, as_of: dt.date | str | None = N
     return templates.stamp_period(fleet.catalog, fleet.runs(), _as_of(as_of))
 
 
-def bind_placeholders(spark: SparkSession, root: str) -> DataFrame:
+def bind_placeholders(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Where each table and chart lands in each matched template."""
-    return Fleet(spark, root).bindings("standard")
+    return Fleet(spark, root, store=store, rows_for="standard").bindings("standard")
 
 
-def resolved_template_text(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
+def resolved_template_text(spark: SparkSession, root: str, as_of: dt.date | str | None = None, store: str | None = None) -> DataFrame:
     """Template text left after the standard report fills each matched template."""
-    return Fleet(spark, root).resolved_text(_as_of(as_of))
+    return Fleet(spark, root, store=store, rows_for="standard").resolved_text(_as_of(as_of))
 
 
 def _template_cells(fleet: Fleet) -> DataFrame:
@@ -500,19 +525,19 @@ def _template_status(fleet: Fleet) -> DataFrame:
     return per_file.unionByName(per_spec)
 
 
-def template_report_cells(spark: SparkSession, root: str) -> DataFrame:
+def template_report_cells(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Table cells of every fleet report, keyed by template."""
-    return _template_cells(Fleet(spark, root))
+    return _template_cells(Fleet(spark, root, store=store, rows_for="standard"))
 
 
-def template_chart_slices(spark: SparkSession, root: str) -> DataFrame:
+def template_chart_slices(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Chart slices of every fleet report, keyed by template."""
-    return _template_slices(Fleet(spark, root))
+    return _template_slices(Fleet(spark, root, store=store, rows_for="standard"))
 
 
-def template_status(spark: SparkSession, root: str) -> DataFrame:
+def template_status(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Status of every template and of every placeholder of the matched ones."""
-    return _template_status(Fleet(spark, root))
+    return _template_status(Fleet(spark, root, store=store, rows_for="standard"))
 
 
 def tables_only_report(
@@ -525,7 +550,7 @@ def tables_only_report(
     their placeholder. Without an instance or template, the first matched template (binary order)
     is used.
     """
-    fleet = Fleet(spark, root)
+    fleet = Fleet(spark, root, rows_for="tables_only")
     if instance is None or template is None:
         first = fleet.matched().orderBy("file_name").limit(1).collect()
         if first:
@@ -552,7 +577,7 @@ LAYOUT_SCHEMA = "block_no int, item_no int, region string, kind string, content
 def tables_only_layout(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Every matched template as the tables-only report fills it: the text left in each block and
     the tables after it, stored under the template's name."""
-    fleet = Fleet(spark, root)
+    fleet = Fleet(spark, root, rows_for="tables_only")
     filled = fleet.matched().join(_with_table(fleet), "instance").select("file_name", "spec_no", "placeholder")
     runs = fleet.runs().join(fleet.matched().select("file_name"), "file_name", "left_semi")
     folder = output or stores.default_folder(spark, "tables_only_layouts")
@@ -563,7 +588,7 @@ def tables_only_layout(spark: SparkSession, root: str, output: str | None = None
 def tables_dated_report(spark: SparkSession, root: str, instance: str | None = None) -> DataFrame:
     """Per-placeholder status of the 'tables_dated' set for one instance; its date spec has no
     handler there and fails."""
-    fleet = Fleet(spark, root)
+    fleet = Fleet(spark, root, rows_for="tables_dated")
     status = fleet.status("tables_dated")
     if instance is not None:
         status = status.where(F.col("instance") == F.lit(instance))
@@ -587,9 +612,9 @@ REPORT_STATUS_SCHEMA = T.StructType(
 )
 
 
-def fleet_reports(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
+def fleet_reports(spark: SparkSession, root: str, as_of: dt.date | str | None = None, store: str | None = None) -> DataFrame:
     """One row per catalog template summarising its report: match, tables, charts, date, status."""
-    fleet = Fleet(spark, root, reuse=True)
+    fleet = Fleet(spark, root, reuse=True, store=store, rows_for="standard")
     when = _as_of(as_of)
     status = _template_status(fleet)
     per_spec = status.where(F.col("placeholder").isNotNull()).groupBy("file_name").agg(
@@ -621,10 +646,10 @@ def fleet_reports(spark: SparkSession, root: str, as_of: dt.date | str | None =
     )
 
 
-def write_report(spark: SparkSession, root: str, output: str | None = None, as_of: dt.date | str | None = None) -> DataFrame:
+def write_report(spark: SparkSession, root: str, output: str | None = None, as_of: dt.date | str | None = None, store: str | None = None) -> DataFrame:
     """Store each finished report's cells, slices, resolved text and status under its template's
     name (partitioned by template file name), and return the status part read back."""
-    fleet = Fleet(spark, root, reuse=True)
+    fleet = Fleet(spark, root, reuse=True, store=store, rows_for="standard")
     folder = output or stores.default_folder(spark, "reports")
     parts = {
         "cells": _template_cells(fleet),

@@ -18,6 +18,7 @@ from ..functions import csv
 from ..functions.naming import section_name
 from ..session import stage
 from .ordering import running_offsets
+from .types import column_traits, infer_types
 
 # Quarantine reasons, in the order the checks run.
 EMPTY_FILE = "empty file"
@@ -73,13 +74,18 @@ def delivered_exports(files: DataFrame, wanted: DataFrame | None = None) -> Data
     return picked.dropDuplicates(["file_id"])
 
 
-def parse_exports(exports: DataFrame) -> DataFrame:
+def parse_exports(exports: DataFrame, records_of: DataFrame | None = None, with_traits: bool = False) -> DataFrame:
     """Parse each export's bytes and decide whether it can be read safely.
 
     Adds ``status`` ('ok' or 'quarantined'), ``error``, ``header`` (field names as written),
     ``names`` (renamed header), ``records`` (data records, null tokens mapped to null; null when
-    quarantined) and ``n_rows``; drops ``content``.
+    quarantined) and ``n_rows``; drops ``content``. Given ``records_of`` (``section``), files of other
+    sections come without their records. ``with_traits`` adds what each column's type depends on.
     """
+    kept = F.lit(True)
+    if records_of is not None:
+        exports = exports.join(records_of.select("section").distinct().withColumn("_kept", F.lit(True)), "section", "left")
+        kept = F.col("_kept").isNotNull()
     text = F.col("content").cast("string")
     step1 = exports.withColumn("_n_bytes", F.length("content")).withColumn(
         "_valid", F.is_valid_utf8(text)
@@ -103,15 +109,16 @@ def parse_exports(exports: DataFrame) -> DataFrame:
         "status", F.when(F.col("error").isNull(), F.lit("ok")).otherwise(F.lit("quarantined"))
     )
     ok = F.col("status") == "ok"
-    return step5.select(
-        *[c for c in exports.columns if c != "content"],
+    parsed = step5.select(
+        *[c for c in exports.columns if c not in ("content", "_kept")],
         "status",
         "error",
         F.when(ok, F.col("header")).alias("header"),
         F.when(ok, csv.header_names(F.col("header"))).alias("names"),
-        F.when(ok, F.transform("_body", lambda r: F.transform(r, csv.to_value))).alias("records"),
+        F.when(ok & kept, F.transform("_body", lambda r: F.transform(r, csv.to_value))).alias("records"),
         F.when(ok, F.size("_body").cast("long")).alias("n_rows"),
     )
+    return parsed.withColumn("traits", column_traits(F.col("records"), F.col("names"))) if with_traits else parsed
 
 
 def column_layout(ok_files: DataFrame) -> DataFrame:
@@ -131,14 +138,12 @@ def column_layout(ok_files: DataFrame) -> DataFrame:
     return firsts.withColumn("col_no", (F.row_number().over(w) - 1).cast("int")).drop("_first")
 
 
-def merge(files: DataFrame, wanted: DataFrame | None = None) -> "Merged":
-    """Merge every instance's exports, or those of the ``wanted`` sections (see ``Merged``)."""
-    return Merged(parse_exports(delivered_exports(files, wanted)))
+def merge(files: DataFrame, wanted: DataFrame | None = None, records_of: DataFrame | None = None, with_traits: bool = False) -> "Merged":
+    """Merge every instance's exports, or those of the ``wanted`` sections (see ``Merged``).
 
-
-def merge_parsed(parsed: DataFrame) -> "Merged":
-    """Merge exports that ``parse_exports`` has parsed and stored (one row per file)."""
-    return Merged(parsed, stored=True)
+    ``records_of`` keeps all files and section sizes, but rows of these sections only.
+    """
+    return Merged(parse_exports(delivered_exports(files, wanted), records_of, with_traits))
 
 
 class Merged:
@@ -152,10 +157,13 @@ class Merged:
     ``parsed``: the parse, one row per classified export with its ``records``.
 
     Everything is built on first use. Audits of files and sections store no records; ask for
-    ``parsed`` or ``rows`` first where both are needed, and the exports are parsed once.
+    ``parsed`` or ``rows`` first where both are needed, and the exports are parsed once. Rows are not
+    stored: a record's position is its file's offset and its place in the file, so another file
+    changes offsets and no rows.
     """
 
     def __init__(self, exports: DataFrame, stored: bool = False):
+        """``stored``: ``exports`` is a stored parse with one row per file."""
         self._exports = exports
         if stored:
             self.parsed = exports
@@ -166,7 +174,7 @@ class Merged:
 
     @cached_property
     def files(self) -> DataFrame:
-        meta_cols = ["file_id", "path", "instance", "file_name", "section", "arrived_at", "status", "error", "header", "names", "n_rows"]
+        meta_cols = [c for c in self._exports.columns if c != "records"]
         if "parsed" in self.__dict__:
             return self.parsed.select(*meta_cols)
         return stage(self._exports.select(*meta_cols), "files")
@@ -203,47 +211,57 @@ class Merged:
         )
 
     @cached_property
-    def rows(self) -> DataFrame:
-        parsed = self.parsed
+    def types(self) -> DataFrame:
+        """One type per merged column; the parse must have been made with traits."""
+        return infer_types(self._ok_files, self.layout)
+
+    @cached_property
+    def _places(self) -> DataFrame:
+        """Where each readable file's records and columns stand in its section."""
+        parsed = self.parsed  # so that files come from the same parse
         offsets = running_offsets(
-            self._ok_files.select("file_id", "instance", "section", "file_name", "names", "n_rows"),
+            parsed.where(F.col("status") == "ok").select("file_id", "instance", "section", "file_name", "names", "n_rows"),
             ["instance", "section"], ["file_name"], "n_rows", "row_offset",
         )
-        file_info = offsets.join(
-            self.sections.select(
-                "instance", "section", F.col("names").alias("_layout"), "n_cols", F.col("n_rows").alias("section_rows")
-            ),
-            ["instance", "section"],
-        ).select(
-            "file_id",
-            F.col("_layout").alias("section_names"),
-            F.transform("_layout", lambda n: F.array_position(F.col("names"), n).cast("int")).alias("_src"),
-            "row_offset",
-            "n_cols",
-            "section_rows",
+        sized = self.sections.select("instance", "section", F.col("names").alias("layout"), "n_cols", F.col("n_rows").alias("section_rows"))
+        places = offsets.join(sized, ["instance", "section"]).select(
+            "file_id", "instance", "section", "row_offset", "n_cols", "section_rows", "layout",
+            F.transform("layout", lambda n: F.array_position(F.col("names"), n).cast("int")).alias("source"),
         )
-        data = parsed.where(F.col("status") == "ok").select("file_id", "instance", "section", "file_name", "records")
-        rows = (
-            data.join(file_info, "file_id")
-            .select(
-                "instance", "section", "file_name", "section_names", "_src", "row_offset", "n_cols", "section_rows",
-                F.posexplode("records").alias("record_no", "_rec"),
-            )
+        return stage(places, "places")
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        return self.first_rows(None)
+
+    def first_rows(self, limits: DataFrame | None) -> DataFrame:
+        """The rows of the sections in ``limits`` (``section``, also ``instance`` if it has it), as far as ``needed``.
+
+        A null ``needed`` takes all rows. Files that start later are not read, and of the others only as
+        many records as are asked for.
+        """
+        places, taken = self._places, F.col("records")
+        if limits is not None:
+            places = places.join(limits, [key for key in ("instance", "section") if key in limits.columns])
+            left = F.col("needed") - F.col("row_offset")
+            places = places.where(F.col("needed").isNull() | (left > 0))
+            taken = F.when(F.col("needed").isNull(), taken).otherwise(F.slice(taken, F.lit(1), F.greatest(left, F.lit(0)).cast("int")))
+        data = self.parsed.where(F.col("status") == "ok").select("file_id", "section", "file_name", "records")
+        return (
+            data.join(places.withColumnRenamed("section", "_section"), "file_id")
+            .select("instance", "section", "file_name", "layout", "source", "row_offset", "n_cols", "section_rows", F.posexplode(taken).alias("record_no", "_record"))
             .select(
                 "instance",
                 "section",
                 "file_name",
                 F.col("record_no").cast("long").alias("record_no"),
                 (F.col("row_offset") + F.col("record_no")).alias("row_no"),
-                F.col("section_names").alias("names"),
-                F.transform("_src", lambda i: F.when(i > 0, F.try_element_at(F.col("_rec"), i))).alias("values"),
+                F.col("layout").alias("names"),
+                F.transform("source", lambda i: F.when(i > 0, F.try_element_at(F.col("_record"), i))).alias("values"),
                 "n_cols",
                 "section_rows",
             )
         )
-        # Reports and audits read the merged rows, often in several branches of one plan; staging
-        # them once keeps those branches from repeating the joins and the explode.
-        return stage(rows, "rows", partition_by=["section"], cluster_by=["section", "instance", "row_no"])
 
     def cells(self) -> DataFrame:
         """One row per (instance, section, row_no, col_no) of every merged section."""

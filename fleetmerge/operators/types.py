@@ -4,7 +4,8 @@ A column's type is decided over its non-null values in the whole merged section:
 every value is an optional sign and decimal digits that fit 64 bits, else ``double`` when every
 value is a decimal or exponent number and no integer is too long for 64 bits, else ``boolean`` when every value is a true/false word,
 else ``string`` (also for a column without values). Values are stored as text, so typing
-never loses a digit; the inference is one grouped aggregate with map-side partial results.
+never loses a digit. Each file's columns are summed up as a few bits when it is parsed, and a merged
+column's type follows from the bits of its files.
 """
 
 from __future__ import annotations
@@ -19,29 +20,47 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 BOOLEAN_WORDS = ["True", "TRUE", "true", "False", "FALSE", "false"]
 
 
-def _all(pred: Column) -> Column:
-    return F.coalesce(F.bool_and(F.col("value").isNull() | pred), F.lit(True))
+# What the values of a column have among them; a column's traits are those of its files together.
+HAS_VALUE, NO_INTEGER, TOO_LONG, NO_NUMBER, NO_BOOLEAN = 1, 2, 4, 8, 16
 
 
-def infer_types(cells: DataFrame) -> DataFrame:
-    """``instance, section, col_no, column_name, type`` for every merged column."""
-    v = F.col("value")
+def value_traits(v: Column) -> Column:
+    """The traits of one stored text, as bits; none for null."""
     integer, fits = v.rlike(INTEGER_PATTERN), v.try_cast("long").isNotNull()
-    agg = cells.groupBy("instance", "section", "col_no", "column_name").agg(
-        F.count(v).alias("_n"),
-        _all(integer & fits).alias("_int"),
-        F.coalesce(F.bool_or(integer & ~fits), F.lit(False)).alias("_too_long"),
-        _all(v.rlike(NUMBER_PATTERN)).alias("_num"),
-        _all(v.isin(BOOLEAN_WORDS)).alias("_bool"),
-    )
-    kind = (
-        F.when(F.col("_n") == 0, F.lit("string"))
-        .when(F.col("_int"), F.lit("bigint"))
-        .when(F.col("_num") & ~F.col("_too_long"), F.lit("double"))
-        .when(F.col("_bool"), F.lit("boolean"))
+    bits = [
+        F.when(integer & fits, 0).otherwise(NO_INTEGER),
+        F.when(integer & ~fits, TOO_LONG).otherwise(0),
+        F.when(v.rlike(NUMBER_PATTERN), 0).otherwise(NO_NUMBER),
+        F.when(v.isin(BOOLEAN_WORDS), 0).otherwise(NO_BOOLEAN),
+    ]
+    return F.when(v.isNull(), 0).otherwise(sum(bits, F.lit(HAS_VALUE)))
+
+
+def column_traits(records: Column, names: Column) -> Column:
+    """The traits of every column of one file, in the order of ``names``."""
+    return F.transform(names, lambda _n, i: F.aggregate(records, F.lit(0), lambda seen, record: seen.bitwiseOR(value_traits(F.get(record, i)))))
+
+
+def type_of(traits: Column) -> Column:
+    none = lambda bit: traits.bitwiseAND(F.lit(bit)) == 0
+    return (
+        F.when(none(HAS_VALUE), F.lit("string"))
+        .when(none(NO_INTEGER), F.lit("bigint"))
+        .when(none(NO_NUMBER) & none(TOO_LONG), F.lit("double"))
+        .when(none(NO_BOOLEAN), F.lit("boolean"))
         .otherwise(F.lit("string"))
     )
-    return agg.select("instance", "section", F.col("col_no").cast("int").alias("col_no"), "column_name", kind.alias("type"))
+
+
+def infer_types(files: DataFrame, layout: DataFrame) -> DataFrame:
+    """``instance, section, col_no, column_name, type`` for every merged column.
+
+    ``files`` has each readable file's ``names`` and ``traits``, so no stored value is read again when
+    other files join a section. ``layout`` has the place of each column.
+    """
+    each = files.select("instance", "section", F.explode(F.arrays_zip("names", "traits")).alias("c")).select("instance", "section", F.col("c.names").alias("column_name"), "c.traits")
+    joined = each.groupBy("instance", "section", "column_name").agg(F.bit_or("traits").alias("traits"))
+    return layout.join(joined, ["instance", "section", "column_name"]).select("instance", "section", F.col("col_no").cast("int").alias("col_no"), "column_name", type_of(F.col("traits")).alias("type"))
 
 
 def typed_values(df: DataFrame, value: str = "value", type_col: str = "type") -> DataFrame:

@@ -6,6 +6,7 @@ needs merged sections parses the exports once (the parse is staged, see ``sessio
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +17,21 @@ from ..operators.ingest import Merged
 from ..session import stage
 from ..sources import tables
 from . import report
+from .kept import KeptExports
 
 
 class Fleet:
     """Input tables of one folder plus the merge and report results derived from them."""
 
-    def __init__(self, spark: SparkSession, root: str, files: DataFrame | None = None, reuse: bool = False, placeholder: str | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, files: DataFrame | None = None, reuse: bool = False, placeholder: str | None = None,
+        store: str | None = None, rows_for: str | Sequence[str] | None = None,
+    ):
         """``placeholder``: take only the specs of this one, so only its section is merged.
+        ``store``: a folder of kept exports (``jobs.keep_exports``) to read in place of ``export_files``;
+        nothing is parsed then.
+        ``rows_for``: the spec set, or the sections, whose rows are needed beside the sizes of all
+        sections. One parse then gives both.
         ``reuse``: stage report tables, charts and statuses on first use, for jobs that read
         them in several outputs (each output would otherwise recompute them)."""
         self.spark = spark
@@ -30,6 +39,8 @@ class Fleet:
         self._files = files
         self._reuse = reuse
         self._placeholder = placeholder
+        self._store = store
+        self._rows_for = rows_for
         self._memo: dict[tuple[str, str], DataFrame] = {}
         self._merges: dict[str, Merged] = {}
 
@@ -60,7 +71,18 @@ class Fleet:
 
     @cached_property
     def merged(self) -> Merged:
-        return ingest.merge(self.files)
+        if self._store is not None:
+            return KeptExports(self.spark, self._store).merged()
+        if self._rows_for is None:
+            return ingest.merge(self.files)
+        merged = ingest.merge(self.files, records_of=self._sections_of(self._rows_for))
+        merged.parsed  # the files' sizes come from the parse that has the rows
+        return merged
+
+    def _sections_of(self, wanted: str | Sequence[str]) -> DataFrame:
+        if isinstance(wanted, str):
+            return report.spec_set(self.specs, wanted).where("section is not null").select("section")
+        return self.spark.range(1).select(F.explode(F.array(*map(F.lit, wanted))).alias("section"))
 
     @cached_property
     def catalog(self) -> DataFrame:
@@ -76,10 +98,18 @@ class Fleet:
 
     def reported(self, name: str) -> Merged:
         """The merge of just the sections that the specs of a set name."""
+        if self._store is not None or self._rows_for == name:
+            return self.merged
         if name not in self._merges:
-            self._merges[name] = ingest.merge(self.files, report.spec_set(self.specs, name).where("section is not null"))
+            self._merges[name] = ingest.merge(self.files, self._sections_of(name))
         return self._merges[name]
 
+    def readable(self, *sections: str) -> DataFrame:
+        """The readable exports of some sections with their records; no other record is stored."""
+        wanted = self._sections_of(sections)
+        parsed = self.merged.parsed if self._store is not None or self._rows_for is not None else ingest.merge(self.files, wanted).parsed
+        return parsed.where((F.col("status") == "ok") & F.col("section").isin(*sections))
+
     def tables(self, spec_set: str = "standard") -> DataFrame:
         return self._kept("tables", spec_set, lambda: report.report_tables(self.reported(spec_set), self.specs, spec_set))
 

@@ -8,7 +8,7 @@ own section layout, because they are read from that instance's ``names`` and ``n
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import shape
@@ -19,31 +19,45 @@ TABLE_KEYS = ["instance", "placeholder"]
 
 
 def spec_set(specs: DataFrame, name: str) -> DataFrame:
-    """The specs of one set, one row per spec (repeated deliveries of a spec row collapse)."""
-    return specs.where(F.col("spec_set") == name).dropDuplicates(["spec_set", "spec_no"])
+    """The specs of one set, one row per spec (repeated deliveries of a spec row collapse).
+
+    Specs with an ``instance`` are for that instance only, so there is one row for each.
+    """
+    return specs.where(F.col("spec_set") == name).dropDuplicates(["spec_set", "spec_no", *_own(specs)])
 
 
-def _spec_rows(merged: Merged, specs: DataFrame) -> DataFrame:
-    """Merged rows of every (instance, spec) whose section exists, with the section's size."""
-    return merged.rows.join(specs, "section")
+def _own(specs: DataFrame) -> list[str]:
+    return [c for c in specs.columns if c == "instance"]
+
+
+def _spec_rows(merged: Merged, specs: DataFrame, needed: Column) -> DataFrame:
+    """Merged rows of every (instance, spec) whose section exists, with the section's size.
+
+    ``needed`` is how many rows a spec takes from the start, null for all.
+    """
+    keys = [*_own(specs), "section"]
+    most = F.when(F.count(needed) == F.count(F.lit(1)), F.max(needed)).cast("long")
+    return merged.first_rows(specs.groupBy(*keys).agg(most.alias("needed"))).join(specs, keys)
 
 
 def report_tables(merged: Merged, specs: DataFrame, name: str = "standard") -> DataFrame:
     """Cells of every table spec of a set for every instance:
     ``instance, placeholder, row_no, col_no, header, text``."""
     tables = spec_set(specs, name).where(F.col("kind") == "table").select(
-        "spec_no", "placeholder", "section", "columns", "max_rows", F.coalesce("transpose", F.lit(False)).alias("transpose")
+        *_own(specs), "spec_no", "placeholder", "section", "columns", "max_rows", F.coalesce("transpose", F.lit(False)).alias("transpose")
     )
-    rows = _spec_rows(merged, tables)
-    picked = shape.select_positions(rows, F.col("columns"), F.col("n_cols"))
 
-    plain = picked.where(~F.col("transpose")).where(
+    def picked(which: Column, needed: Column) -> DataFrame:
+        return shape.select_positions(_spec_rows(merged, tables.where(which), needed), F.col("columns"), F.col("n_cols"))
+
+    capped = F.when(F.col("max_rows") > 0, F.col("max_rows"))
+    plain = picked(~F.col("transpose"), capped).where(
         shape.head_keep(F.col("row_no"), F.col("section_rows"), F.col("max_rows"))
     )
     plain_cells = shape.to_cells(plain, TABLE_KEYS)
 
     # A null cap means no cap, like 0; 0 keeps the cap usable as a grouping key.
-    flipped = picked.where(F.col("transpose")).select(
+    flipped = picked(F.col("transpose"), F.lit(None).cast("int")).select(
         *TABLE_KEYS, "row_no", "names", "values", F.coalesce("max_rows", F.lit(0)).alias("max_rows")
     )
     flipped_cells = shape.transpose_cells(flipped, TABLE_KEYS + ["max_rows"], drop_unnamed=True)
@@ -57,10 +71,10 @@ def chart_series(merged: Merged, specs: DataFrame, name: str = "standard") -> Da
     """Slices of every chart spec of a set for every instance:
     ``instance, placeholder, title, slice_no, label, value, share``."""
     charts = spec_set(specs, name).where(F.col("kind") == "chart").select(
-        "spec_no", "placeholder", "section", "title", "label_col", "value_col",
+        *_own(specs), "spec_no", "placeholder", "section", "title", "label_col", "value_col",
         F.coalesce("top_n", F.lit(10)).alias("top_n"),
     )
-    rows = _spec_rows(merged, charts).where(points_in_range(F.col("label_col"), F.col("value_col"), F.col("n_cols")))
+    rows = _spec_rows(merged, charts, F.when(F.col("top_n") >= 0, F.col("top_n"))).where(points_in_range(F.col("label_col"), F.col("value_col"), F.col("n_cols")))
     head = rows.where(shape.points_keep(F.col("row_no"), F.col("section_rows"), F.col("top_n")))
     points = chart_points(head, F.col("label_col"), F.col("value_col")).select(
         *TABLE_KEYS, "section", "title", "row_no", "label", "value"
@@ -82,7 +96,8 @@ def resolve_specs(merged: Merged, specs: DataFrame, slices: DataFrame, name: str
     """
     chosen = spec_set(specs, name)
     instances = merged.sections.select("instance").distinct()
-    pairs = instances.crossJoin(chosen)  # one status for each of them is what is asked for
+    # One status for each pair is what is asked for.
+    pairs = chosen.join(instances, "instance", "left_semi") if _own(specs) else instances.crossJoin(chosen)
     with_section = pairs.join(
         merged.sections.select("instance", "section", "n_cols", F.col("n_rows").alias("section_rows")),
         ["instance", "section"],

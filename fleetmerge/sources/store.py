@@ -55,7 +55,7 @@ def new_run(store: str) -> str:
     return f"{store.rstrip('/')}/run={stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def _path(spark: SparkSession, name: str):
+def hadoop_path(spark: SparkSession, name: str):
     """A Hadoop path and the file system it is in."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
     return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -63,15 +63,15 @@ def _path(spark: SparkSession, name: str):
 
 def finish_run(spark: SparkSession, run: str) -> None:
     """Mark a run as complete; until then no reader takes it."""
-    path, fs = _path(spark, f"{run}/{COMPLETE}")
+    path, fs = hadoop_path(spark, f"{run}/{COMPLETE}")
     fs.create(path, True).close()
 
 
 def latest_run(spark: SparkSession, store: str) -> str:
     """The newest complete run of ``store``; runs that failed or are still being written are passed over."""
-    path, fs = _path(spark, store)
+    path, fs = hadoop_path(spark, store)
     found = [status.getPath() for status in fs.listStatus(path)] if fs.exists(path) else []
-    runs = sorted(run.getName() for run in found if run.getName().startswith("run=") and fs.exists(_path(spark, f"{run}/{COMPLETE}")[0]))
+    runs = sorted(run.getName() for run in found if run.getName().startswith("run=") and fs.exists(hadoop_path(spark, f"{run}/{COMPLETE}")[0]))
     if not runs:
         raise FileNotFoundError(f"no complete run in {store}")
     return f"{store.rstrip('/')}/{runs[-1]}"

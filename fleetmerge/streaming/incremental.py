@@ -1,84 +1,37 @@
-"""Keep the merged store and the standard report tables current while exports keep landing.
+"""Keep the merged sections and the standard report current while exports keep landing.
 
 A Structured Streaming query reads delivered files (``file_id, path, content, arrived_at``) and
-handles each micro-batch in ``foreachBatch``:
+handles each micro-batch in ``foreachBatch``: the files not seen before are parsed and kept, and, given
+report specs, the tables are renewed that depend on a section with new files (``plans.kept``). A late file
+takes the place that its name gives it, as positions follow from the kept files when they are read.
 
-1. parse the batch's exports and write them to ``<state>/parsed/section=<s>/batch=<id>``
-   (overwriting, so a batch replayed after a restart writes the same rows again);
-2. find the (instance, section) pairs the batch touches;
-3. re-merge only those sections from every parsed file seen so far (repeated deliveries count
-   once by ``file_id``), so a late file takes the place its name gives it and ``row_no`` of
-   earlier rows may move;
-4. overwrite just those partitions of the cell store (dynamic partition overwrite);
-5. optionally recompute the report tables of the touched instances the same way.
-
-Progress lives in the query's checkpoint, and every write is an idempotent overwrite, so stopping
-and restarting between (or inside) batches gives the same store.
+Progress lives in the query's checkpoint. A batch that is run again finds its files held, and renews
+only what had not been renewed, so stopping and restarting at any point gives the same tables.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators import ingest
-from ..plans import report
-
-SECTION_KEYS = ["instance", "section"]
-
-
-def _parsed_store(state: str) -> str:
-    return f"{state}/parsed"
-
+from ..plans.kept import KeptExports, KeptReports
 
-def cells_store(state: str) -> str:
-    return f"{state}/cells"
 
-
-def report_store(state: str) -> str:
-    return f"{state}/report_cells"
-
-
-def _write_partitions(df: DataFrame, path: str, partition_cols: list[str], spread_by: list[str]) -> None:
-    """Overwrite the partitions that ``df`` has; ``spread_by`` splits a large one over several tasks."""
-    (
-        df.repartitionByRange(*partition_cols, *spread_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
+def exports(spark: SparkSession, state: str) -> KeptExports:
+    return KeptExports(spark, f"{state}/exports")
 
 
-def _read_parsed(spark: SparkSession, state: str, schema) -> DataFrame:
-    # Read with the written schema: partition values such as a section named 34 stay text.
-    return spark.read.schema(schema).parquet(_parsed_store(state)).select(*schema.fieldNames())
+def reports(spark: SparkSession, state: str, specs: DataFrame, spec_set: str = "standard") -> KeptReports:
+    return KeptReports(spark, f"{state}/reports", specs, spec_set)
 
 
-def process_batch(batch: DataFrame, batch_id: int, state: str, specs: DataFrame | None = None, spec_set: str = "standard") -> None:
-    """Fold one micro-batch of delivered files into the stores under ``state``.
-
-    The parsed store is partitioned by section and batch: a replayed batch rewrites exactly its
-    own partitions, and re-merging the touched sections reads only their section folders.
-    """
+def process_batch(batch: DataFrame, state: str, specs: DataFrame | None = None, spec_set: str = "standard") -> None:
+    """Fold one micro-batch of delivered files into what is kept under ``state``."""
     spark = batch.sparkSession
-    parsed_new = ingest.parse_exports(ingest.delivered_exports(batch)).withColumn("batch", F.lit(batch_id))
-    _write_partitions(parsed_new, _parsed_store(state), ["section", "batch"], ["file_id"])
-    stored = _read_parsed(spark, state, parsed_new.schema)
-    touched = stored.where(F.col("batch") == batch_id).select(*SECTION_KEYS).distinct()
-    # A file's section comes from its path, so filtering on the section partition before
-    # de-duplicating by file_id reads only the touched section folders.
-    relevant = stored.join(touched.select("section").distinct(), "section", "left_semi")
-    sections = relevant.join(touched, SECTION_KEYS, "left_semi").dropDuplicates(["file_id"]).drop("batch")
-    merged = ingest.merge_parsed(sections)
-    _write_partitions(merged.cells(), cells_store(state), ["instance", "section"], ["row_no"])
-
+    kept = exports(spark, state)
+    kept.take(batch)
     if specs is not None:
-        instances = touched.select("instance").distinct()
-        whole = ingest.merge_parsed(stored.join(instances, "instance", "left_semi").dropDuplicates(["file_id"]).drop("batch"))
-        cells = report.report_tables(whole, specs, spec_set)
-        _write_partitions(cells, report_store(state), ["instance"], ["placeholder", "row_no"])
+        reports(spark, state, specs, spec_set).refresh(kept)
 
 
 def start(
@@ -90,25 +43,12 @@ def start(
 ) -> StreamingQuery:
     """Start the incremental merge over a streaming DataFrame of delivered files."""
     writer = stream.writeStream.option("checkpointLocation", f"{state}/checkpoint").foreachBatch(
-        lambda df, batch_id: process_batch(df, batch_id, state, specs, spec_set)
+        lambda df, _batch_id: process_batch(df, state, specs, spec_set)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-CELLS_SCHEMA = "row_no bigint, col_no int, column_name string, file_name string, value string, instance string, section string"
-REPORT_SCHEMA = "placeholder string, row_no bigint, col_no int, header string, text string, instance string"
-
-
 def read_cells(spark: SparkSession, state: str) -> DataFrame:
-    """The merged cells kept current by the stream (partition values read as text)."""
-    return spark.read.schema(CELLS_SCHEMA).parquet(cells_store(state)).select(
-        "instance", "section", "row_no", "col_no", "column_name", "file_name", "value"
-    )
-
-
-def read_report_cells(spark: SparkSession, state: str) -> DataFrame:
-    """The report table cells kept current by the stream."""
-    return spark.read.schema(REPORT_SCHEMA).parquet(report_store(state)).select(
-        "instance", "placeholder", "row_no", "col_no", "header", "text"
-    )
+    """The merged cells of all files that the stream has brought."""
+    return exports(spark, state).merged().cells()

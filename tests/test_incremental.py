@@ -27,10 +27,10 @@ def test_batches_replay_and_late_files(spark, tmp_path):
         ordered.where(F.col("_rank") >= 0.7).drop("_rank"),
     ]
     state = str(tmp_path / "state")
-    for i, b in enumerate(batches):
-        incremental.process_batch(b, i, state, specs)
+    for b in batches:
+        incremental.process_batch(b, state, specs)
     # A restart replays the last batch; the stores must not change.
-    incremental.process_batch(batches[2], 2, state, specs)
+    incremental.process_batch(batches[2], state, specs)
     fleet = Fleet(spark, folder)
     assert _set(incremental.read_cells(spark, state)) == _set(fleet.merged.cells())
-    assert _set(incremental.read_report_cells(spark, state)) == _set(fleet.tables("standard"))
+    assert _set(incremental.reports(spark, state, specs).cells()) == _set(fleet.tables("standard"))
