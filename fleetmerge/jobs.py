@@ -10,13 +10,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from .functions.naming import section_name
 from .operators import charts, collections, health, ingest, shape, templates, types
 from .plans.fleet import Fleet
-from .plans.kept import KeptExports, KeptReports
-from .session import new_stage_folder
+from .plans.kept import KeptDocuments, KeptExports, KeptReports
+from .session import new_stage_folder, stage
 from .sources import store as stores
 
 SECTION_KEYS = ["instance", "section"]
@@ -500,7 +499,7 @@ def bind_placeholders(spark: SparkSession, root: str, store: str | None = None)
 
 def resolved_template_text(spark: SparkSession, root: str, as_of: dt.date | str | None = None, store: str | None = None) -> DataFrame:
     """Template text left after the standard report fills each matched template."""
-    return Fleet(spark, root, store=store, rows_for="standard").resolved_text(_as_of(as_of))
+    return Fleet(spark, root, reuse=True, store=store, rows_for="standard").resolved_text(_as_of(as_of))
 
 
 def _template_cells(fleet: Fleet) -> DataFrame:
@@ -601,15 +600,7 @@ def tables_dated_report(spark: SparkSession, root: str, instance: str | None = N
     )
 
 
-REPORT_STATUS_SCHEMA = T.StructType(
-    [
-        T.StructField("placeholder", T.StringType()),
-        T.StructField("instance", T.StringType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("n_rows", T.LongType()),
-        T.StructField("file_name", T.StringType()),
-    ]
-)
+REPORT_STATUS_SCHEMA = "file_name string, placeholder string, instance string, status string, n_rows bigint"
 
 
 def fleet_reports(spark: SparkSession, root: str, as_of: dt.date | str | None = None, store: str | None = None) -> DataFrame:
@@ -648,17 +639,17 @@ def fleet_reports(spark: SparkSession, root: str, as_of: dt.date | str | None =
 
 def write_report(spark: SparkSession, root: str, output: str | None = None, as_of: dt.date | str | None = None, store: str | None = None) -> DataFrame:
     """Store each finished report's cells, slices, resolved text and status under its template's
-    name (partitioned by template file name), and return the status part read back."""
+    name, and return the status part read back. Reports that have not changed since the last run
+    stay as they are."""
     fleet = Fleet(spark, root, reuse=True, store=store, rows_for="standard")
     folder = output or stores.default_folder(spark, "reports")
-    parts = {
-        "cells": _template_cells(fleet),
-        "slices": _template_slices(fleet),
-        "text": fleet.resolved_text(_as_of(as_of)),
-        "status": _template_status(fleet),
-    }
-    run = stores.write_report_parts(parts, folder)
-    return stores.read_report_part(spark, folder, "status", REPORT_STATUS_SCHEMA, run).select(
-        "file_name", "placeholder", "instance", "status", "n_rows"
+    reports = KeptDocuments(spark, folder)
+    reports.write(
+        {
+            "cells": _template_cells(fleet),
+            "slices": _template_slices(fleet),
+            "text": stage(fleet.resolved_text(_as_of(as_of)), "report-text"),
+            "status": _template_status(fleet),
+        }
     )
-
+    return reports.read("status", REPORT_STATUS_SCHEMA)

@@ -192,7 +192,7 @@ class Merged:
         names = column_layout(self._ok_files).groupBy("instance", "section").agg(
             F.transform(F.array_sort(F.collect_list(F.struct("col_no", "column_name"))), lambda s: s["column_name"]).alias("names")
         )
-        return self._sizes.join(names, ["instance", "section"], "left").select(
+        sections = self._sizes.join(names, ["instance", "section"], "left").select(
             "instance",
             "section",
             F.coalesce("names", F.array().cast("array<string>")).alias("names"),
@@ -200,6 +200,7 @@ class Merged:
             "n_rows",
             "n_files",
         )
+        return stage(sections, "sections")  # small, and part of most plans
 
     @cached_property
     def layout(self) -> DataFrame:

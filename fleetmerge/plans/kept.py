@@ -2,7 +2,8 @@
 
 ``KeptExports`` parses each export once. Merged sections are read from it: a late file moves the offsets
 of the files after it, and no stored record changes. ``KeptReports`` has the tables, charts and statuses
-of a spec set, and renews those whose section got new files on an instance.
+of a spec set, and renews those whose section got new files on an instance. ``KeptDocuments`` has the
+content of finished reports.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ EXPORTS_SCHEMA = (
     "file_id bigint, path string, arrived_at timestamp_ntz, instance string, file_name string, section string, status string, error string, "
     "header array<string>, names array<string>, records array<array<string>>, n_rows bigint, traits array<int>"
 )
+DIGESTS_SCHEMA = "file_name string, digest string"
 CELLS_SCHEMA = "instance string, placeholder string, row_no bigint, col_no int, header string, text string"
 SLICES_SCHEMA = "instance string, placeholder string, title string, slice_no int, label string, value double, share double"
 STATUS_SCHEMA = "instance string, spec_no int, placeholder string, kind string, status string, n_rows bigint, section_rows bigint, exports_until string"
@@ -104,3 +106,35 @@ class KeptReports:
 
     def slices(self) -> DataFrame:
         return self._current("slices", SLICES_SCHEMA)
+
+
+class KeptDocuments:
+    """The content of finished reports, by template; a report is written again only if it has changed."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.log = BatchLog(spark, folder)
+
+    def _digests(self) -> DataFrame:
+        held = self.log.read("digests", DIGESTS_SCHEMA)
+        return held.groupBy("file_name").agg(F.max_by(F.struct("digest", "batch"), "batch").alias("d")).select("file_name", "d.*")
+
+    def write(self, parts: dict[str, DataFrame]) -> None:
+        """Store the templates whose rows in any of ``parts`` (each with ``file_name``) differ from what is held.
+
+        Parts are read twice, so they should be stored tables. A template without rows now has no report.
+        """
+        rows = [df.select("file_name", F.xxhash64(F.lit(name), F.to_json(F.struct(*df.columns))).alias("row")) for name, df in parts.items()]
+        every = rows[0]
+        for more in rows[1:]:
+            every = every.unionByName(more)
+        now = every.groupBy("file_name").agg(F.concat_ws(":", F.count("*"), F.sum(F.col("row").cast("decimal(38,0)")), F.bit_xor("row")).alias("digest"))
+        both = now.join(self._digests().select("file_name", F.col("digest").alias("held")), "file_name", "full")
+        changed = stage(both.where(~F.col("digest").eqNullSafe(F.col("held"))).select("file_name", "digest"), "changed-reports")
+        if not changed.limit(1).count():
+            return
+        names = changed.select("file_name")
+        self.log.append({name: df.join(names, "file_name", "left_semi") for name, df in parts.items()} | {"digests": changed}, {name: ["file_name"] for name in parts})
+
+    def read(self, part: str, schema: str) -> DataFrame:
+        held = self.log.read(part, schema)
+        return held.join(self._digests().where("digest is not null").select("file_name", "batch"), ["file_name", "batch"]).select(*(c for c in held.columns if c != "batch"))
