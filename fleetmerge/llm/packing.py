@@ -11,7 +11,6 @@ piece takes the place that the plan has for its number.
 from __future__ import annotations
 
 import zlib
-from bisect import bisect_right
 from collections import Counter
 
 import numpy as np
@@ -51,11 +50,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
                     out[name].append(value)
 
         ids_of, at, held = batch.column(0).to_pylist(), 0, []
-        for index, pieces in encoder(tokenizer).encode(texts):
+        for index, ids in encoder(tokenizer).encode(texts):
             if index != at:
                 close(at, b"".join(held))
                 at, held = index, []
-            held.append(b"".join(pieces))
+            held.append(ids.tobytes())
         close(at, b"".join(held))
         return out
 
@@ -63,58 +62,87 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
     return map_batches(docs.select(F.col("doc_id").cast("bigint"), "text"), cut, schema)
 
 
-def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[tuple[int, ...], int]]:
-    """Which lengths share a sequence, and in how many sequences: ``[(lengths, times), ...]``."""
-    left = Counter({length: n for length, n in counts.items() if n > 0})
-    plan: list[tuple[tuple[int, ...], int]] = []
+Plan = list[tuple[tuple[int, ...], int]]
 
-    def use(lengths: tuple[int, ...]) -> None:
-        need = Counter(lengths)
-        times = min(left[length] // n for length, n in need.items())
-        if times:
-            plan.append((lengths, times))
-            for length, n in need.items():
-                left[length] -= n * times
 
-    def sums(total: int, parts: int, most: int):
+def fill_exactly(left: Counter[int], capacity: int, most: int) -> Plan:
+    """Sequences that are full to the last token, taken out of ``left``.
+
+    All lengths are completed by one other first, then by two and so on to ``most``, so that the short
+    pieces that many gaps need are not used up in threes.
+    """
+    plan: Plan = []
+
+    def sums(total: int, parts: int, longest: int):
         """Combinations of ``parts`` available lengths, in falling order, that sum to ``total``."""
         if parts == 1:
-            if total <= most and left[total] > 0:
+            if total <= longest and left[total] > 0:
                 yield (total,)
             return
-        for first in range(min(total - parts + 1, most), -(-total // parts) - 1, -1):
+        for first in range(min(total - parts + 1, longest), -(-total // parts) - 1, -1):
             if left[first] > 0:
                 for rest in sums(total - first, parts - 1, first):
                     yield (first, *rest)
 
-    for length in sorted(left, reverse=True):
-        gap = capacity - length
-        if not gap:
-            use((length,))
-        for parts in (1, 2, 3) if gap else ():
-            if left[length] > 0:
-                for rest in sums(gap, parts, min(gap, length)):
-                    use((length, *rest))
-                    if left[length] <= 0:
-                        break
-
-    lengths = sorted(length for length, n in left.items() if n > 0)
-    while lengths:
-        chosen, gap = [], capacity
-        taken: Counter[int] = Counter()
-        while (at := bisect_right(lengths, gap) - 1) >= 0:
-            while at >= 0 and left[lengths[at]] <= taken[lengths[at]]:
-                at -= 1
-            if at < 0:
-                break
-            chosen.append(lengths[at])
-            taken[lengths[at]] += 1
-            gap -= lengths[at]
-        use(tuple(chosen))
-        lengths = [length for length in lengths if left[length] > 0]
+    for parts in range(most + 1):
+        for length in sorted((length for length, n in left.items() if n > 0), reverse=True):
+            gap = capacity - length
+            for rest in [()] if not gap and not parts else sums(gap, parts, min(gap, length)) if gap and parts else ():
+                need = Counter((length, *rest))
+                times = min(left[part] // n for part, n in need.items())
+                if times:
+                    plan.append(((length, *rest), times))
+                    for part, n in need.items():
+                        left[part] -= n * times
+                if left[length] <= 0:
+                    break
     return plan
 
 
+def fit_best(left: Counter[int], capacity: int) -> Plan:
+    """Best-fit decreasing: each piece, longest first, goes where it leaves the smallest gap."""
+    open_: dict[int, list[tuple[tuple[int, ...], int]]] = {capacity: []}
+    for length in sorted((length for length, n in left.items() if n > 0), reverse=True):
+        n = left[length]
+        for gap in sorted(gap for gap in open_ if gap >= length and gap < capacity):
+            each, groups = gap // length, open_.pop(gap)
+            while groups and n:
+                held, times = groups.pop()
+                full = min(times, n // each)
+                parts = [(each, full), (n - full * each, 1 if full < times and n > full * each else 0)]
+                for more, sequences in parts:
+                    if sequences:
+                        open_.setdefault(gap - more * length, []).append(((*held, *[length] * more), sequences))
+                        n -= more * sequences
+                        times -= sequences
+                if times:
+                    groups.append((held, times))
+            if groups:
+                open_.setdefault(gap, []).extend(groups)
+            if not n:
+                break
+        each = capacity // length
+        for more, sequences in ((each, n // each), (n % each, 1)):
+            if more and sequences:
+                open_.setdefault(capacity - more * length, []).append(((length,) * more, sequences))
+    return [group for groups in open_.values() for group in groups]
+
+
+def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> Plan:
+    """Which lengths share a sequence, and in how many sequences: ``[(lengths, times), ...]``.
+
+    Gaps are filled exactly by up to three pieces and the rest is packed best fit. Exact fills can
+    leave a rest that packs badly; then fewer kinds of them are made, so a plan never has more
+    sequences than best fit alone.
+    """
+    plans = []
+    for most in (3, 2, 1, 0):
+        left = Counter({length: n for length, n in counts.items() if n > 0})
+        exact = fill_exactly(left, capacity, most) if most else []
+        plans.append(exact + fit_best(left, capacity))
+    return min(plans, key=lambda plan: sum(times for _, times in plan))
+
+
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, the place of each in its sequence.
 

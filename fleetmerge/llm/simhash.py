@@ -1,16 +1,16 @@
 """Near-duplicate documents by SimHash fingerprints and vantage-point trees.
 
-Documents with the same fingerprint are one node. The distinct fingerprints are dealt to shards by
-the top of a vantage-point tree: at each level, those within a radius of a chosen fingerprint go
-one way and the others the other way. A fingerprint lives in one shard, and visits each other
-shard that the triangle inequality doesn't rule out, so no pair is missed. Shards go on splitting
-in the same way and compare what is left bit by bit. They return the links that join their groups,
-not every pair in a group, and the groups of all shards are then joined.
+Documents with the same fingerprint are one node. Random fingerprints lie about as far apart as can be, so
+a tree over all of them could rule out little. The distinct ones are therefore dealt to shards first: two
+that differ in few bits are equal in some block of bits, and meet in the shard of its value. In each shard a
+vantage-point tree splits them by their distance from a chosen one, and a fingerprint visits each
+branch that the triangle inequality doesn't rule out, so no pair is missed. Shards return the links that
+join their groups, not every pair in a group, and the groups of all shards are then joined.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate, repeat
+from itertools import accumulate, combinations, repeat
 
 import numpy as np
 import pandas as pd
@@ -27,9 +27,9 @@ from fleetmerge.sources.tables import read_table
 
 SHINGLE_WORDS = 4
 MOST_BITS = 4
-TREE_SAMPLE = 4096
-LEAST_DEPTH = 6
-SHARD_ROWS = 8192
+SHARD_ROWS = 4096
+MOST_ROWS = 1 << 16
+MIX = np.uint64(0x9E3779B97F4A7C15)
 LEAF_ROWS = 1024
 BLOCK_ROWS = 256
 SHINGLES_AT_ONCE = 1 << 18
@@ -61,35 +61,6 @@ def distances(prints: np.ndarray, point: np.uint64) -> np.ndarray:
     return np.bitwise_count(prints ^ point)
 
 
-class Tree:
-    """The top of a vantage-point tree: inner nodes in heap order, 2 ** depth leaves."""
-
-    def __init__(self, sample: np.ndarray, depth: int):
-        self.depth = depth
-        self.points = np.zeros(2**depth, dtype=np.uint64)
-        self.radii = np.full(2**depth, 64)
-        held = {1: sample}
-        for node in range(1, 2**depth):
-            own = held.pop(node, sample[:0])
-            if len(own) > 1:
-                self.points[node] = own[0]
-                away = distances(own, own[0])
-                self.radii[node] = int(np.median(away[1:]))
-                held[2 * node], held[2 * node + 1] = own[away <= self.radii[node]], own[away > self.radii[node]]
-
-    def leaves(self, prints: np.ndarray, slack: int = 0) -> list[tuple[int, np.ndarray]]:
-        """Which prints reach each leaf, as indexes; with slack also those within it of a border."""
-        level = [(1, np.arange(len(prints)))]
-        for _ in range(self.depth):
-            below = []
-            for node, rows in level:
-                away = distances(prints[rows], self.points[node]).astype(np.int64)
-                below.append((2 * node, rows[away - slack <= self.radii[node]]))
-                below.append((2 * node + 1, rows[away + slack > self.radii[node]]))
-            level = [(node, rows) for node, rows in below if len(rows)]
-        return level
-
-
 class Groups:
     """Groups of rows that links join; only links between different groups are looked at."""
 
@@ -131,43 +102,57 @@ def link_close(prints: np.ndarray, homes: np.ndarray, visitors: np.ndarray, most
             groups.join(block[left], part[right])
 
 
+def shared_bits(most_bits: int, blocks: int) -> list[int]:
+    """Masks such that any two fingerprints within ``most_bits`` bits are equal under at least one.
+
+    Of ``blocks`` blocks of bits, differences reach ``most_bits`` at most, so all the others are equal.
+    """
+    edges = [64 * at // blocks for at in range(blocks + 1)]
+    of_block = [(1 << end) - (1 << start) for start, end in zip(edges, edges[1:])]
+    return [sum(chosen) for chosen in combinations(of_block, blocks - most_bits)]
+
+
+def shards_of(prints: np.ndarray, masks: list[int], bits: int) -> np.ndarray:
+    """For each mask, the shard of each print: ``bits`` bits that follow from what the mask leaves of it."""
+    left = prints.view(np.uint64)[None, :] & np.array(masks, dtype=np.uint64)[:, None]
+    mixed = (left * MIX) >> np.uint64(32) >> np.uint64(32 - bits)
+    return mixed.astype(np.int64) * len(masks) + np.arange(len(masks))[:, None]
+
+
 def near_fingerprints(nodes: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     """Links ``a, b`` that join all ``nodes`` (``node``, ``print``: long) within ``most_bits`` bits.
 
     ``nodes`` has each fingerprint once and is read more than once. Links need not be direct: two
-    near nodes may be joined through others near to both.
+    near nodes may be joined through others near to both. More nodes are dealt by more bits, so that
+    shards keep their size. A shard that still has too many, as a family of near copies may, is cut into parts,
+    and each task compares two of them.
     """
     total = nodes.count()
-    sample = nodes.orderBy(F.xxhash64("print"), "print").limit(TREE_SAMPLE).select("print").toPandas()["print"]
-    tree = Tree(sample.to_numpy(np.int64).view(np.uint64), max(LEAST_DEPTH, (total // SHARD_ROWS).bit_length()))
+    bits = max(0, (total // SHARD_ROWS).bit_length())
+    masks = shared_bits(most_bits, most_bits + (1 if bits <= 64 // (most_bits + 1) else 2))
 
     def deal(batch: pa.RecordBatch) -> dict[str, list]:
         ids, prints = (batch.column(name).to_numpy().astype(np.int64) for name in ("node", "print"))
-        home = np.zeros(len(prints), dtype=np.int64)
-        for leaf, rows in tree.leaves(prints.view(np.uint64)):
-            home[rows] = leaf
-        out: dict[str, list] = {"shard": [], "homes": [], "visitors": []}
-        for leaf, rows in tree.leaves(prints.view(np.uint64), most_bits):
-            # A pair in two shards is found once, in the later one.
-            for name, own in (("homes", rows[home[rows] == leaf]), ("visitors", rows[home[rows] < leaf])):
-                if len(own):
-                    packed = np.stack([ids[own], prints[own]]).T.tobytes()
-                    out["shard"].append(leaf)
-                    out["homes"].append(packed if name == "homes" else b"")
-                    out["visitors"].append(packed if name == "visitors" else b"")
-        return out
-
-    def link(shard: pd.DataFrame) -> pd.DataFrame:
-        homes, visitors = (np.frombuffer(b"".join(shard[name]), dtype=np.int64).reshape(-1, 2) for name in ("homes", "visitors"))
-        rows = np.concatenate([homes, visitors])
-        groups = Groups(len(rows))
-        link_close(np.ascontiguousarray(rows[:, 1]).view(np.uint64), np.arange(len(homes)), np.arange(len(rows)), most_bits, groups)
-        roots = groups.roots(np.arange(len(rows)))
-        joined = roots != np.arange(len(rows))
-        return pd.DataFrame({"a": rows[joined, 0], "b": rows[roots[joined], 0]})
-
-    dealt = map_batches(nodes, deal, {"shard": pa.int64(), "homes": pa.binary(), "visitors": pa.binary()})
-    return dealt.groupBy("shard").applyInPandas(link, "a bigint, b bigint")
+        return {"shard": shards_of(prints, masks, bits).ravel(), "node": np.tile(ids, len(masks)), "print": np.tile(prints, len(masks))}
+
+    def link(cell: pd.DataFrame) -> pd.DataFrame:
+        ids, prints = cell["node"].to_numpy(), cell["print"].to_numpy().view(np.uint64)
+        groups = Groups(len(ids))
+        link_close(prints, np.flatnonzero(cell["home"]), np.flatnonzero(cell["visits"]), most_bits, groups)
+        roots = groups.roots(np.arange(len(ids)))
+        joined = roots != np.arange(len(ids))
+        return pd.DataFrame({"a": ids[joined], "b": ids[roots[joined]]})
+
+    dealt = map_batches(nodes, deal, {"shard": pa.int64(), "node": pa.int64(), "print": pa.int64()})
+    sizes = dealt.groupBy("shard").agg(F.ceil(F.count("*") / MOST_ROWS).cast("int").alias("parts")).where("parts > 1")
+    parted = dealt.join(sizes, "shard", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    # Each pair of parts meets once: the home is the one with the lower number.
+    cells = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: F.struct(F.least(i, F.col("own")).alias("i"), F.greatest(i, F.col("own")).alias("j")))
+    placed = parted.withColumn("own", own).withColumn("cell", F.explode(cells))
+    rows = placed.select("shard", "cell.i", "cell.j", "node", "print", (F.col("own") == F.col("cell.i")).alias("home"), (F.col("own") == F.col("cell.j")).alias("visits"))
+    tasks = max(int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // SHARD_ROWS)
+    return rows.repartition(tasks, "shard", "i", "j").groupBy("shard", "i", "j").applyInPandas(link, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:

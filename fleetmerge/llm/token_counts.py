@@ -31,8 +31,8 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int = 512, id_col: str
     def count(batch: pa.RecordBatch) -> dict[str, list]:
         texts = [text or "" for text in batch.column(1).to_pylist()]
         sizes = [0] * len(texts)
-        for index, pieces in encoder(tokenizer).encode(texts):
-            sizes[index] += sum(map(len, pieces)) // 4
+        for index, ids in encoder(tokenizer).encode(texts):
+            sizes[index] += len(ids)
         return {"id": batch.column(0), "n_bytes": batch.column(2), "n_tokens": sizes}
 
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"), F.coalesce(F.octet_length(text_col), F.lit(0)).cast("bigint").alias("n_bytes"))

@@ -24,12 +24,11 @@ from fleetmerge.session import stage
 from fleetmerge.sources.tables import read_table
 
 SAMPLE_DOCS = 8000
-FEATURES = 1024
 LEAST_SUPPORT = 5
 LEAST_SHARE = 0.01
 LEAST_LIFT = 8.0
 KNOWN_WORDS = 500_000
-TOXIC_CHANCE = 0.2  # one insult is enough; documents without any are far below
+TOXIC_CHANCE = 0.2  # of the way from the chance without any evidence to certainty; one insult is enough
 
 _WORD = re.compile(r"[^\W\d_]+")
 _PREFIXES = (4, 5, 6)
@@ -57,35 +56,45 @@ class SeverityModel:
         """P(grade > k) for each threshold k, one row per document."""
         return 1 / (1 + np.exp(-np.clip(np.asarray(evidence)[:, None] - self.thresholds, -50, 50)))
 
+    @property
+    def toxic_from(self) -> float:
+        """The chance of being toxic from which a document counts as toxic.
 
-def fit_ordinal(x: np.ndarray, grades: np.ndarray, steps: int = 400, rate: float = 0.1, decay: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
+        Labels that no word explains raise the chance of every document. It lies above that of a document
+        without evidence, so such a document never counts as toxic.
+        """
+        unexplained = float(self.exceeds(np.zeros(1))[0, 0])
+        return unexplained + TOXIC_CHANCE * (1 - unexplained)
+
+
+def fit_ordinal(rows: np.ndarray, marks: np.ndarray, features: int, grades: np.ndarray, steps: int = 400, rate: float = 0.1, decay: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds that maximize the cumulative-link likelihood, by Adam.
 
+    Document ``rows[i]`` has feature ``marks[i]``, once for each time that the pair comes.
     The thresholds are the first one and positive steps from it, so they stay in order.
     """
     levels = max(1, int(grades.max(initial=0)))
-    params = np.zeros(x.shape[1] + levels)
-    params[x.shape[1]] = 2.0
+    params = np.zeros(features + levels)
+    params[features] = 2.0
     first, second = np.zeros_like(params), np.zeros_like(params)
-    above = np.arange(levels)
+    above, documents = np.arange(levels), np.arange(len(grades))
     for step in range(1, steps + 1):
-        weights, cuts = params[: x.shape[1]], params[x.shape[1] :]
+        weights, cuts = params[:features], params[features:]
         thresholds = cuts[0] + np.concatenate([[0.0], np.cumsum(np.exp(cuts[1:]))])
-        p = 1 / (1 + np.exp(-np.clip((x @ weights.astype(x.dtype))[:, None] - thresholds, -30, 30)))
-        p = np.hstack([np.ones((len(x), 1)), p, np.zeros((len(x), 1))])  # P(grade >= k)
-        rows = np.arange(len(x))
-        high, low = p[rows, grades], p[rows, grades + 1]
+        p = 1 / (1 + np.exp(-np.clip(np.bincount(rows, weights[marks], len(grades))[:, None] - thresholds, -30, 30)))
+        p = np.hstack([np.ones((len(grades), 1)), p, np.zeros((len(grades), 1))])  # P(grade >= k)
+        high, low = p[documents, grades], p[documents, grades + 1]
         slope = p * (1 - p) / np.maximum(high - low, 1e-9)[:, None]  # of the log likelihood, by threshold
         signs = np.zeros_like(p)
-        signs[rows, grades] += slope[rows, grades]
-        signs[rows, grades + 1] -= slope[rows, grades + 1]
+        signs[documents, grades] += slope[documents, grades]
+        signs[documents, grades + 1] -= slope[documents, grades + 1]
         by_cut = -signs[:, 1:-1].mean(axis=0)
-        gradient = np.concatenate([signs.sum(axis=1).astype(x.dtype) @ x / len(x) - decay * weights, [by_cut.sum()], np.exp(cuts[1:]) * (by_cut[None, :] * (above[None, :] >= above[1:, None])).sum(axis=1)])
+        gradient = np.concatenate([np.bincount(marks, signs.sum(axis=1)[rows], features) / len(grades) - decay * weights, [by_cut.sum()], np.exp(cuts[1:]) * (by_cut[None, :] * (above[None, :] >= above[1:, None])).sum(axis=1)])
         first = 0.9 * first + 0.1 * gradient
         second = 0.999 * second + 0.001 * gradient**2
         params = params + rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
-    cuts = params[x.shape[1] :]
-    return params[: x.shape[1]], cuts[0] + np.concatenate([[0.0], np.cumsum(np.exp(cuts[1:]))])
+    cuts = params[features:]
+    return params[:features], cuts[0] + np.concatenate([[0.0], np.cumsum(np.exp(cuts[1:]))])
 
 
 def fit_severity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> SeverityModel:
@@ -124,7 +133,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_D
     totals = counted.groupBy("feature").agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_clean").alias("in_clean"))
     lift = (F.col("in_toxic") / counts[True]) / ((F.col("in_clean") + 1) / counts[False])
     marking = totals.where((F.col("in_toxic") >= max(LEAST_SUPPORT, LEAST_SHARE * counts[True])) & (lift >= LEAST_LIFT))
-    marks = [row["feature"] for row in marking.orderBy(F.desc("in_toxic"), "feature").limit(FEATURES).collect()]
+    marks = sorted(row["feature"] for row in marking.collect())  # each is in a hundredth of a bounded sample at least
     column = {feature: at for at, feature in enumerate(marks)}
 
     def mark(batch: pa.RecordBatch) -> dict[str, list]:
@@ -133,11 +142,10 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_D
 
     rows = map_batches(labelled, mark, {"toxic": pa.int64(), "marks": pa.list_(pa.int64())}).collect()
     toxic = np.array([row["toxic"] > 0 for row in rows])
-    x = np.zeros((len(rows), len(marks)), dtype=np.float32)
-    np.add.at(x, (np.repeat(np.arange(len(rows)), [len(row["marks"]) for row in rows]), np.array([at for row in rows for at in row["marks"]], dtype=int)), 1)
-    marked = x.sum(axis=1)
+    marked = np.array([len(row["marks"]) for row in rows])
     grades = toxic.astype(int) + (toxic & (marked > np.median(marked[toxic])))
-    weights, thresholds = fit_ordinal(x, grades)
+    of_row = np.repeat(np.arange(len(rows)), marked)
+    weights, thresholds = fit_ordinal(of_row, np.array([at for row in rows for at in row["marks"]], dtype=int), len(marks), grades)
     more_toxic = np.log(taken[True] / all_labels[True]) - np.log(taken[False] / all_labels[False])
     return SeverityModel(dict(zip(marks, weights.tolist())), thresholds + more_toxic)
 
@@ -145,7 +153,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_D
 def severity(text: Column, model: SeverityModel) -> Column:
     """``(expected, p_toxic)`` of a text: its expected grade, and the chance that it isn't clean.
 
-    Null texts and texts without a letter have no evidence and come out as clean.
+    Null texts and texts without a letter have no evidence, so they never count as toxic.
     """
 
     def grade(texts: pd.Series) -> pd.DataFrame:
@@ -166,7 +174,8 @@ def severity(text: Column, model: SeverityModel) -> Column:
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the documents that are probably toxic; all columns stay."""
-    return docs.where(severity(F.col("text"), fit_severity(docs, labels))["p_toxic"] < TOXIC_CHANCE)
+    model = fit_severity(docs, labels)
+    return docs.where(severity(F.col("text"), model)["p_toxic"] < model.toxic_from)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
@@ -174,4 +183,4 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     model = fit_severity(docs, read_table(spark, root, "labels"))
     graded = docs.select("doc_id", severity(F.col("text"), model).alias("s"))
-    return graded.select("doc_id", F.col("s.expected").alias("severity"), F.col("s.p_toxic").alias("p_toxic"), (F.col("s.p_toxic") >= TOXIC_CHANCE).alias("toxic"))
+    return graded.select("doc_id", F.col("s.expected").alias("severity"), F.col("s.p_toxic").alias("p_toxic"), (F.col("s.p_toxic") >= model.toxic_from).alias("toxic"))
