@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .functions.naming import section_name
-from .operators import charts, collections, health, ingest, shape, templates, types
+from .operators import charts, collections, health, ingest, shape, templates, trends, types
 from .plans.fleet import Fleet
 from .plans.kept import KeptDocuments, KeptExports, KeptReports
 from .session import new_stage_folder, stage
@@ -148,6 +148,36 @@ def fleet_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return health.fleet_scorecard(fleet.merged.files, fleet.readable(*sections))
 
 
+def config_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Which instances have which value of each server setting."""
+    return trends.config_drift(Fleet(spark, root).readable(trends.SETTINGS))
+
+
+def slow_queries(spark: SparkSession, root: str) -> DataFrame:
+    """Each instance's slowest cached queries, every query once."""
+    return trends.slow_queries(Fleet(spark, root).readable(trends.SLOW_QUERIES))
+
+
+def unused_indexes(spark: SparkSession, root: str) -> DataFrame:
+    """Indexes that cost writes but were never read."""
+    return trends.unused_indexes(Fleet(spark, root).readable(trends.INDEX_WRITES, health.HARDWARE))
+
+
+def wait_history(spark: SparkSession, root: str) -> DataFrame:
+    """What each instance waited for between collections."""
+    return trends.wait_history(Fleet(spark, root).readable(health.WAITS))
+
+
+def database_growth(spark: SparkSession, root: str) -> DataFrame:
+    """The size of every database over all collections."""
+    return trends.database_growth(Fleet(spark, root).readable(trends.FILE_SIZES))
+
+
+def collection_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Exports that a collection failed to deliver."""
+    return trends.collection_gaps(Fleet(spark, root).merged.files)
+
+
 # ---------------------------------------------------------------- merge
 
 
@@ -365,6 +395,20 @@ def report_tables(spark: SparkSession, root: str, spec_set: str = "standard", st
     return reports.cells()
 
 
+def monthly_reports(spark: SparkSession, root: str, spec_set: str = "standard", output: str | None = None) -> DataFrame:
+    """The report tables of every instance for every month, from that month's newest exports.
+
+    A month of an instance is merged and reported as an instance of its own. Its sections' exports are kept
+    in the staging folder, and tables and statuses are recorded under ``output``.
+    """
+    fleet = Fleet(spark, root)
+    monthly = stage(collections.newest_of_month(ingest.merge(fleet.files, records_of=fleet.sections_of(spec_set)).parsed), "monthly-exports")
+    reports = KeptReports(spark, output or new_stage_folder(spark, "monthly-reports"), fleet.specs, spec_set)
+    reports.write(ingest.Merged(monthly, stored=True), fleet.specs)
+    month = F.substr("instance", F.lit(1), F.lit(7))
+    return reports.cells().select(F.substr("instance", F.lit(9)).alias("instance"), month.alias("period"), "placeholder", "row_no", "col_no", "header", "text")
+
+
 def chart_series(spark: SparkSession, root: str, spec_set: str = "standard", store: str | None = None) -> DataFrame:
     """Slices of every chart spec of a set for every instance."""
     return Fleet(spark, root, store=store).charts(spec_set)

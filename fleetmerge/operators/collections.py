@@ -55,3 +55,16 @@ def latest_exports(files: DataFrame) -> DataFrame:
         F.max(F.struct(F.coalesce(F.col("at"), F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")).alias("order"), "file_name", "at")).alias("last"), F.count("*").alias("n_files")
     )
     return newest.select("instance", "section", "database", "last.file_name", F.col("last.at").alias("collected_at"), "n_files")
+
+
+def newest_of_month(files: DataFrame) -> DataFrame:
+    """Readable ``files`` with the latest collection time of their month, for each section and database.
+
+    ``instance`` gets the month before it, as ``MM.yyyy`` and a space. Files without a time take no part.
+    """
+    at = collected_at(collection_stamp(F.col("file_name")))
+    named = files.where("status = 'ok'").withColumns({"_at": at, "_of": F.coalesce(F.concat(F.lit("="), database_name(F.col("file_name"))), F.lit(""))}).where("_at is not null")
+    monthly = named.withColumn("instance", F.concat_ws(" ", F.date_format("_at", "MM.yyyy"), "instance"))
+    keys = ["instance", "section", "_of"]
+    last = monthly.groupBy(*keys).agg(F.max("_at").alias("_at"))
+    return monthly.join(last, [*keys, "_at"]).select(*files.columns)

@@ -75,11 +75,12 @@ class Fleet:
             return KeptExports(self.spark, self._store).merged()
         if self._rows_for is None:
             return ingest.merge(self.files)
-        merged = ingest.merge(self.files, records_of=self._sections_of(self._rows_for))
+        merged = ingest.merge(self.files, records_of=self.sections_of(self._rows_for))
         merged.parsed  # the files' sizes come from the parse that has the rows
         return merged
 
-    def _sections_of(self, wanted: str | Sequence[str]) -> DataFrame:
+    def sections_of(self, wanted: str | Sequence[str]) -> DataFrame:
+        """The sections that a spec set names, or those listed."""
         if isinstance(wanted, str):
             return report.spec_set(self.specs, wanted).where("section is not null").select("section")
         return self.spark.range(1).select(F.explode(F.array(*map(F.lit, wanted))).alias("section"))
@@ -101,12 +102,12 @@ class Fleet:
         if self._store is not None or self._rows_for == name:
             return self.merged
         if name not in self._merges:
-            self._merges[name] = ingest.merge(self.files, self._sections_of(name))
+            self._merges[name] = ingest.merge(self.files, self.sections_of(name))
         return self._merges[name]
 
     def readable(self, *sections: str) -> DataFrame:
         """The readable exports of some sections with their records; no other record is stored."""
-        wanted = self._sections_of(sections)
+        wanted = self.sections_of(sections)
         parsed = self.merged.parsed if self._store is not None or self._rows_for is not None else ingest.merge(self.files, wanted).parsed
         return parsed.where((F.col("status") == "ok") & F.col("section").isin(*sections))
 
