@@ -1,7 +1,7 @@
 """Main text of web pages, without the templates of their sites.
 
-Each page is parsed once into its text blocks; every block carries the hashes of the element
-subtrees around it. Spark counts on how many pages of a host with different contents each subtree
+Each page is parsed once into its text blocks and the hashes of the element subtrees that hold them.
+Spark counts on how many pages of a host with different contents each subtree
 occurs, and a subtree that enough of them share is a part of the site's template: its blocks are
 deleted. Menus, forms, adverts and the like are left out by their element or role, and by their
 class or id unless they hold an article or most of the text.
@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import re
 import zlib
+from bisect import bisect_left
 from html.parser import HTMLParser
 from itertools import accumulate
 
@@ -26,6 +27,10 @@ from fleetmerge.sources.tables import read_table
 LEAST_PAGES = 4
 LEAST_SHARE = 0.3
 ENOUGH_PAGES = 10
+#: Inside an article, of the host's page contents.
+MOST_SHARE = 0.5
+#: Articles with a smaller share of a page's text are teasers beside the story.
+ARTICLE_SHARE = 0.25
 LARGE_CHARS = 100
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -36,15 +41,19 @@ BLOCKS = frozenset(
 CLOSED_BY_BLOCK = BLOCKS - frozenset("body html".split())
 ITEMS = {"li": {"ul", "ol", "menu"}, "dd": {"dl"}, "dt": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}, "option": {"select"}}
 DROPPED = frozenset(
-    "aside audio button canvas datalist dialog footer form head header iframe input label map menu nav noscript object script search select style svg template textarea title video".split()
+    "aside audio button canvas datalist dialog footer head header iframe input label map menu nav noscript object script search select style svg template textarea title video".split()
 )
-DROPPED_ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
+DROPPED_ROLES = frozenset("alert banner complementary contentinfo dialog menu menubar navigation search toolbar".split())
 #: Whole class names and ids; a part of a name, as in ``has-sidebar``, says nothing.
 SIDE_NAME = re.compile(
     r"(?i)(?<!\S)(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|sidebar|side-?bar|widget|menu|navbar|nav|navigation"
     r"|breadcrumbs?|pagination|pager|footer|header|masthead|toolbar|comments?|disqus|replies|respond|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|skip-?link)(?!\S)"
 )
 MAIN = frozenset(("article", "main"))
+#: Elements that say little on their own. A template is the list, table or section that holds them.
+ITEMS_ONLY = frozenset("caption dd dt figcaption h1 h2 h3 h4 h5 h6 li summary tbody td tfoot th thead tr".split())
+#: Marks the subtrees inside an article.
+IN_ARTICLE = 1 << 32
 
 
 class _Element:
@@ -75,9 +84,11 @@ class PageBlocks(HTMLParser):
             self.close_implied(tag)
         found = dict(attrs)
         role = (found.get("role") or "").lower()
-        dropped = tag in DROPPED or role in DROPPED_ROLES or "hidden" in found or found.get("aria-hidden") == "true"
+        dropped = tag in DROPPED or role in DROPPED_ROLES
         main = tag in MAIN or role == "main"
-        side = not main and tag not in ("html", "body") and any(SIDE_NAME.search(found.get(name) or "") for name in ("class", "id"))
+        # Whole pages stand in a form or start hidden, so these take no more than a name does.
+        aside = tag == "form" or role == "form" or "hidden" in found or found.get("aria-hidden") == "true"
+        side = not main and tag not in ("html", "body") and (aside or any(SIDE_NAME.search(found.get(name) or "") for name in ("class", "id")))
         up = self.open[-1] if self.open else None
         if tag == "header" and up and up.main and not role:
             dropped = side = False  # an article's own heading
@@ -113,6 +124,8 @@ class PageBlocks(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if any(element.tag in ("svg", "math") for element in self.open):
+            self.handle_endtag(tag)  # only these have elements that close themselves
 
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1].dropped):
@@ -129,7 +142,7 @@ class PageBlocks(HTMLParser):
 
     def close_from(self, at: int) -> None:
         """Close the innermost elements down to ``at``."""
-        if any(element.tag in BLOCKS or element.dropped or element.side for element in self.open[at:]):
+        if any(element.tag in BLOCKS or element.side for element in self.open[at:]):
             self.end_block()
         while len(self.open) > at:
             element = self.open.pop()
@@ -139,13 +152,18 @@ class PageBlocks(HTMLParser):
                 self.open[-1].parts.append(element)
 
     def main_blocks(self) -> set[int]:
-        """The blocks of the articles, or of the page if it has none, without those named as side matter.
+        """The blocks of the articles, or of the page if it has no large one, without those named as side matter.
 
         Names alone never take most of this text: an element that holds more than half of it stays,
         and if the others do so together, they all stay.
         """
-        inside = any(main for _, main in self.blocks)
-        sizes = [len(text) if main or not inside else 0 for text, main in self.blocks]
+        every = self.without_side([len(text) for text, _ in self.blocks])
+        size = lambda blocks: sum(len(self.blocks[at][0]) for at in blocks)
+        if size(at for at in every if self.blocks[at][1]) < ARTICLE_SHARE * size(every):
+            return every
+        return self.without_side([len(text) if main else 0 for text, main in self.blocks]) or every
+
+    def without_side(self, sizes: list[int]) -> set[int]:
         before = [0, *accumulate(sizes)]
         side: set[int] = set()
         for element in self.closed:
@@ -155,27 +173,28 @@ class PageBlocks(HTMLParser):
             side.clear()
         return {at for at, size in enumerate(sizes) if size} - side
 
-    def subtrees(self, kept: set[int]) -> dict[int, list[int]]:
-        """For each kept block the hashes of the elements around it, innermost first, made of kept text only."""
-        found: dict[int, list[int]] = {at: [] for at in kept}
+    def subtrees(self, kept: list[int]) -> list[tuple[int, int, int]]:
+        """Hash, first block and end of each element that may be a template, made of and counted in kept blocks."""
+        found = []
+        own = set(kept)
         hashes: dict[_Element, int] = {}
         for element in self.closed:
             value = zlib.crc32(element.tag.encode())
             for part in element.parts:
                 if isinstance(part, _Element):
                     value = zlib.crc32(hashes.pop(part).to_bytes(4, "little"), value)
-                elif part in kept:
+                elif part in own:
                     value = zlib.crc32(self.blocks[part][0].encode("utf-8", "replace"), value)
             hashes[element] = value
-            if element.tag in BLOCKS and element.tag not in MAIN and element.tag not in ("html", "body"):
-                for at in range(element.first_block, element.end_block):
-                    if at in kept:
-                        found[at].append(value)
+            if element.tag in BLOCKS and element.tag not in MAIN | ITEMS_ONLY and element.tag not in ("html", "body"):
+                first, end = bisect_left(kept, element.first_block), bisect_left(kept, element.end_block)
+                if first < end:
+                    found.append((value + IN_ARTICLE * element.main, first, end))
         return found
 
 
-def page_blocks(html: str | None) -> list[tuple[str, list[int]]]:
-    """The text blocks of a page with the hashes of the subtrees that hold them, innermost first.
+def page_blocks(html: str | None) -> tuple[list[str], list[tuple[int, int, int]]]:
+    """The text blocks of a page, and the subtrees that hold them as hash, first block and end.
 
     A page with an article or main element has only the blocks inside these.
     """
@@ -184,8 +203,8 @@ def page_blocks(html: str | None) -> list[tuple[str, list[int]]]:
     page.close()
     page.end_block()
     page.close_from(0)
-    kept = page.main_blocks()
-    return [(page.blocks[at][0], subtrees) for at, subtrees in sorted(page.subtrees(kept).items())]
+    kept = sorted(page.main_blocks())
+    return [page.blocks[at][0] for at in kept], page.subtrees(kept)
 
 
 def content_key(texts: list[str]) -> int:
@@ -204,34 +223,35 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Blocks are joined by two line breaks. A null or empty html, and one without text, gives an
     empty text. Pages without a host share the host ``null``. A subtree is a template if pages with
     ``ENOUGH_PAGES`` different contents have it; on a small host ``LEAST_SHARE`` of its contents will
-    do, but no fewer than ``LEAST_PAGES``. Copies of a page count once, so an article stays however
-    often it was stored.
+    do, but no fewer than ``LEAST_PAGES``. Inside an article it takes ``MOST_SHARE`` of the host's contents.
+    Lone headings, list items and table cells are never templates. Copies of a page count once, so an
+    article stays however often it was stored.
     """
 
     def parse(batch: pa.RecordBatch) -> dict[str, list]:
-        out: dict[str, list] = {name: [] for name in ("texts", "owners", "subtrees", "content")}
+        out: dict[str, list] = {name: [] for name in ("texts", "subtrees", "firsts", "ends", "content")}
         for html in batch.column(3).to_pylist():
-            blocks = page_blocks(html)
-            texts = [text for text, _ in blocks]
+            texts, subtrees = page_blocks(html)
             out["texts"].append(texts)
-            out["owners"].append([" ".join(map(str, subtrees)) for _, subtrees in blocks])
-            out["subtrees"].append(list({subtree for _, subtrees in blocks for subtree in subtrees}))
+            for at, name in enumerate(("subtrees", "firsts", "ends")):
+                out[name].append([subtree[at] for subtree in subtrees])
             out["content"].append(content_key(texts))
         return {"row": batch.column(0), "page_id": batch.column(1), "url": batch.column(2), **out}
 
     numbered = pages.select(F.monotonically_increasing_id().alias("row"), F.col("page_id").cast("bigint").alias("page_id"), "url", "html")
-    schema = {"row": pa.int64(), "page_id": pa.int64(), "url": pa.string(), "texts": pa.list_(pa.string()), "owners": pa.list_(pa.string()), "subtrees": pa.list_(pa.int64()), "content": pa.int64()}
+    schema = {"row": pa.int64(), "page_id": pa.int64(), "url": pa.string(), "texts": pa.list_(pa.string()), "subtrees": pa.list_(pa.int64()), "firsts": pa.list_(pa.int64()), "ends": pa.list_(pa.int64()), "content": pa.int64()}
     host = F.xxhash64(F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)))
     parsed = stage(map_batches(numbered, parse, schema).withColumn("host", host), "page-blocks")
 
-    seen = parsed.select("row", "host", "content", F.explode("subtrees").alias("subtree"))
+    seen = parsed.select("row", "host", "content", F.explode(F.arrays_zip("subtrees", "firsts", "ends")).alias("s")).select("row", "host", "content", F.col("s.subtrees").alias("subtree"), "s.firsts", "s.ends")
     counted = seen.select("host", "subtree", "content").distinct().groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES)
     hosts = parsed.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("contents"))
-    template = counted.join(hosts, "host").where(F.col("n") >= F.least(F.lit(ENOUGH_PAGES), LEAST_SHARE * F.col("contents"))).select("host", "subtree")
-    removed = seen.join(for_join(template, "templates"), ["host", "subtree"]).groupBy("row").agg(F.collect_set(F.col("subtree").cast("string")).alias("removed"))
+    enough = F.when(F.col("subtree") >= IN_ARTICLE, MOST_SHARE * F.col("contents")).otherwise(F.least(F.lit(ENOUGH_PAGES), LEAST_SHARE * F.col("contents")))
+    template = counted.join(hosts, "host").where(F.col("n") >= enough).select("host", "subtree")
+    removed = seen.join(for_join(template, "templates"), ["host", "subtree"]).groupBy("row").agg(F.collect_set(F.struct("firsts", "ends")).alias("removed"))
 
-    pairs = F.arrays_zip("texts", "owners")
-    kept = F.when(F.col("removed").isNull(), F.col("texts")).otherwise(F.transform(F.filter(pairs, lambda b: ~F.arrays_overlap(F.split(b["owners"], " "), F.col("removed"))), lambda b: b["texts"]))
+    outside = lambda _text, at: ~F.exists("removed", lambda gone: (gone["firsts"] <= at) & (at < gone["ends"]))
+    kept = F.when(F.col("removed").isNull(), F.col("texts")).otherwise(F.filter("texts", outside))
     text = parsed.join(for_join(removed, "removed"), "row", "left").select("page_id", "url", F.array_join(kept, "\n\n").alias("text"))
     return text.withColumn("n_chars", F.length("text").cast("bigint"))
 
