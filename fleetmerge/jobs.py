@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .functions.naming import section_name
-from .operators import charts, collections, health, ingest, shape, templates, trends, types
+from .operators import charts, collections, documents, health, ingest, shape, templates, trends, types
+from .plans import publish, report
 from .plans.fleet import Fleet
 from .plans.kept import KeptDocuments, KeptExports, KeptReports
 from .session import new_stage_folder, stage
@@ -259,6 +260,25 @@ def write_sections(spark: SparkSession, root: str, store: str | None = None) ->
     return merge_exports(spark, root, store)
 
 
+def _kept_exports(spark: SparkSession, root: str, store: str | None) -> KeptExports:
+    """The exports kept in ``store``; without one, all of them, parsed into the staging folder."""
+    if store is not None:
+        return KeptExports(spark, store)
+    kept = KeptExports(spark, new_stage_folder(spark, "exports"))
+    kept.take(Fleet(spark, root).files)
+    return kept
+
+
+def publish_sections(spark: SparkSession, root: str, store: str | None = None, output: str | None = None) -> DataFrame:
+    """Publish every section as one typed table over the whole fleet, and describe each column.
+
+    The tables are a new run under ``output``; ``plans.publish.open_tables`` makes the newest ones views for SQL.
+    """
+    folder = output or stores.default_folder(spark, "published")
+    run = publish.publish_sections(spark, _kept_exports(spark, root, store).merged(), folder)
+    return publish.read_catalog(spark, folder, run).drop("table_name", "stored_name")
+
+
 def infer_types(spark: SparkSession, root: str) -> DataFrame:
     """One type per column of every merged section."""
     return ingest.merge(Fleet(spark, root).files, with_traits=True).types
@@ -697,3 +717,27 @@ def write_report(spark: SparkSession, root: str, output: str | None = None, as_o
         }
     )
     return reports.read("status", REPORT_STATUS_SCHEMA)
+
+
+DOCUMENTS_SCHEMA = "file_name string, instance string, n_tables bigint, n_charts bigint, document string"
+
+
+def report_documents(spark: SparkSession, root: str, as_of: dt.date | str | None = None, store: str | None = None, output: str | None = None) -> DataFrame:
+    """Every matched template's standard report as one HTML document, tables and charts in place.
+
+    Exports are merged once into stored sections, from which all reports are built. Documents are stored
+    under their template's name with a status for each placeholder; unchanged ones aren't written again.
+    """
+    exports = _kept_exports(spark, root, store)
+    fleet = Fleet(spark, root, reuse=True, store=exports.log.folder, rows_for="standard")
+    order = report.spec_set(fleet.specs, "standard").groupBy("placeholder").agg(F.max("spec_no").alias("spec_no"))
+    rendered = documents.html_documents(
+        fleet.matched(),
+        templates.block_texts(fleet.resolved_text(_as_of(as_of)), region=None),
+        fleet.bindings().join(order, "placeholder"),
+        documents.html_tables(fleet.tables()),
+        documents.html_charts(fleet.charts()),
+    )
+    reports = KeptDocuments(spark, output or stores.default_folder(spark, "documents"))
+    reports.write({"documents": stage(rendered, "documents"), "status": _template_status(fleet)})
+    return reports.read("documents", DOCUMENTS_SCHEMA)

@@ -239,7 +239,7 @@ class Merged:
         """The rows of the sections in ``limits`` (``section``, also ``instance`` if it has it), as far as ``needed``.
 
         A null ``needed`` takes all rows. Files that start later are not read, and of the others only as
-        many records as are asked for.
+        many records as are asked for. If ``limits`` has ``columns``, values are aligned to these names.
         """
         places, taken = self._places, F.col("records")
         if limits is not None:
@@ -247,6 +247,9 @@ class Merged:
             left = F.col("needed") - F.col("row_offset")
             places = places.where(F.col("needed").isNull() | (left > 0))
             taken = F.when(F.col("needed").isNull(), taken).otherwise(F.slice(taken, F.lit(1), F.greatest(left, F.lit(0)).cast("int")))
+            if "columns" in limits.columns:
+                source = F.transform("columns", lambda name: F.get("source", F.array_position("layout", name).cast("int") - 1))
+                places = places.withColumn("source", source).withColumn("layout", F.col("columns")).withColumn("n_cols", F.size("columns"))
         data = self.parsed.where(F.col("status") == "ok").select("file_id", "section", "file_name", "records")
         return (
             data.join(places.withColumnRenamed("section", "_section"), "file_id")

@@ -127,6 +127,9 @@ class Fleet:
 
     def bindings(self, spec_set: str = "standard") -> DataFrame:
         """Placeholder bindings of every matched template."""
+        return self._kept("bindings", spec_set, lambda: self._bind(spec_set))
+
+    def _bind(self, spec_set: str) -> DataFrame:
         status = self.status(spec_set)
         eligible = status.where(
             ((F.col("kind") == "table") & F.col("status").isin("ok", "empty"))
@@ -141,4 +144,5 @@ class Fleet:
         stamped = templates.substitute_text(runs, as_of)
         # The bindings (a small table) are read by two branches of the text plan; staging them
         # keeps the whole report evaluation from running twice.
-        return templates.resolved_text(stamped, stage(self.bindings(spec_set), "bindings"))
+        bindings = self.bindings(spec_set)
+        return templates.resolved_text(stamped, bindings if self._reuse else stage(bindings, "bindings"))
