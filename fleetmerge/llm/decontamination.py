@@ -59,7 +59,8 @@ class Shard:
 
     ``sizes`` has each text's words, ``frequency`` each term's, ``positions`` all terms' sorted
     positions one after the other. ``gap`` unused positions follow each text, so that no phrase
-    goes on from one text to the next.
+    goes on from one text to the next: two neighbouring words may both be moved, towards each other, so
+    it takes more than twice the slack.
     """
 
     def __init__(self, sizes: np.ndarray, frequency: np.ndarray, positions: np.ndarray, gap: int):
@@ -109,10 +110,25 @@ def load_phrases(items: DataFrame, window: int = WINDOW) -> Broadcast[Phrases]:
     return items.sparkSession.sparkContext.broadcast(Phrases([(row["item_id"], row["text"]) for row in listed.toLocalIterator()], window))
 
 
+def passages(found: dict[str, list[tuple[int, int]]]) -> list[str]:
+    """``item:start:end`` of every passage, by item; windows that overlap or touch are one passage."""
+    out = []
+    for item, windows in sorted(found.items()):
+        windows.sort()
+        start, end = windows[0]
+        for a, b in windows:
+            if a > end:
+                out.append(f"{item}:{start}:{end}")
+                start = a
+            end = max(end, b)
+        out.append(f"{item}:{start}:{end}")
+    return out
+
+
 def search(shard: Shard, queries: Phrases, slack: int) -> dict[str, list]:
-    """Per text: words inside passages, items with exact and with near passages."""
+    """Per text: words inside passages, and the places of exact and of near windows by item."""
     covered = np.zeros(shard.length + 1, dtype=np.int64)
-    exact, near = [set() for _ in shard.sizes], [set() for _ in shard.sizes]
+    exact, near = [{} for _ in shard.sizes], [{} for _ in shard.sizes]
     for size, phrases in queries.phrases.items():
         for number in np.flatnonzero(shard.frequency[phrases].min(axis=1)):
             owners = queries.owners[size][number]
@@ -121,8 +137,12 @@ def search(shard: Shard, queries: Phrases, slack: int) -> dict[str, list]:
             np.add.at(covered, found + size, -1)
             close = shard.find(phrases[number], slack) if slack else found
             for places, holders in ((found, exact), (close, near)):
-                for index in set((np.searchsorted(shard.starts, places, side="right") - 1).tolist()):
-                    holders[index] |= owners
+                texts = np.searchsorted(shard.starts - slack, places, side="right") - 1  # a moved word may put the start before its text
+                starts = places - shard.starts[texts]
+                ends = np.minimum(starts + size, shard.sizes[texts])
+                for text, start, end in zip(texts.tolist(), np.maximum(starts, 0).tolist(), ends.tolist()):
+                    for item in owners:
+                        holders[text].setdefault(item, []).append((start, end))
     hit = np.concatenate([[0], np.cumsum(np.cumsum(covered[:-1]) > 0)])
     return {"n_hit": (hit[shard.starts + shard.sizes] - hit[shard.starts]).tolist(), "exact": exact, "near": near}
 
@@ -143,8 +163,9 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, slack
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``text``. A passage is a run
     of ``window`` words of an item, or a whole shorter item. Returns ``doc_id, n_words, n_hit,
-    n_items, item_ids`` (sorted, exact passages), ``items_sha256`` and ``n_near_items`` (items of
-    which a passage occurs with each word at most ``slack`` words from its place). Null texts and
+    n_items, item_ids`` (sorted, exact passages), ``items_sha256``, ``n_near_items`` (items of
+    which a passage occurs with each word at most ``slack`` words from its place), and where these stand:
+    ``passages`` and ``near_passages`` list ``item:start:end`` in words, ``end`` exclusive. Null texts and
     texts without words have no passages; repeated documents are each reported.
     """
     shared = load_phrases(items, window)
@@ -153,7 +174,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, slack
         out: dict[str, list] = {name: [] for name in schema}
         for row in range(batch.num_rows):
             sizes, frequency, positions = (batch.column(at)[row].values.to_numpy() for at in (1, 2, 3))
-            found = search(Shard(sizes, frequency, positions, slack + 1), shared.value, slack)
+            found = search(Shard(sizes, frequency, positions, 2 * slack + 1), shared.value, slack)
             listed = [",".join(sorted(items)) for items in found["exact"]]
             out["doc_id"] += batch.column(0)[row].as_py()
             out["n_words"] += sizes.tolist()
@@ -162,10 +183,12 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, slack
             out["item_ids"] += listed
             out["items_sha256"] += [hashlib.sha256(ids.encode()).hexdigest() for ids in listed]
             out["n_near_items"] += map(len, found["near"])
+            out["passages"] += map(passages, found["exact"])
+            out["near_passages"] += map(passages, found["near"])
         return out
 
-    schema = {"doc_id": pa.int64(), "n_words": pa.int64(), "n_hit": pa.int64(), "n_items": pa.int64(), "item_ids": pa.string(), "items_sha256": pa.string(), "n_near_items": pa.int64()}
-    return map_batches(positional_index(docs, shared, slack + 1), report, schema)
+    schema = {"doc_id": pa.int64(), "n_words": pa.int64(), "n_hit": pa.int64(), "n_items": pa.int64(), "item_ids": pa.string(), "items_sha256": pa.string(), "n_near_items": pa.int64(), "passages": pa.list_(pa.string()), "near_passages": pa.list_(pa.string())}
+    return map_batches(positional_index(docs, shared, 2 * slack + 1), report, schema)
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -178,4 +201,4 @@ def without_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document consists of passages of the benchmark's items."""
     found = find_passages(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
-    return found.select("doc_id", "n_words", "n_hit", "n_items", "items_sha256", (F.col("n_hit") > 0).alias("contaminated"), "item_ids", "n_near_items")
+    return found.select("doc_id", "n_words", "n_hit", "n_items", "items_sha256", (F.col("n_hit") > 0).alias("contaminated"), "item_ids", "n_near_items", "passages", "near_passages")

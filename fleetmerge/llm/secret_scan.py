@@ -10,10 +10,11 @@ letters are short, so that a rare long word is not taken for a key.
 
 from __future__ import annotations
 
-import hashlib
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 import pyarrow as pa
@@ -144,10 +145,11 @@ def secret_spans(text: Column, identifiers: list[str], least_novelty: float = LE
             value = value or ""
             lowered = value.lower()
             spans = known_secrets(value, lowered)
-            known = list(spans)
+            starts = [start for start, _, _ in spans]
+            reach = [0, *accumulate((end for _, _, end in spans), max)]  # how far the secrets up to each one go
             for start, end in candidates(value, lowered):
                 context = value[max(0, start - CONTEXT_CHARS) : start] + value[end : end + CONTEXT_CHARS]
-                if not any(a <= start and end <= b for a, _, b in known) and is_novel(context, value[start:end]):
+                if end > reach[bisect_right(starts, start)] and is_novel(context, value[start:end]):
                     spans.append((start, 3, end))
             out.append(",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in sorted(spans)))
         return pd.Series(out, dtype=object)
